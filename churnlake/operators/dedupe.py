@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINNER = "_winner"
+RANK = "_rank"
 
 
 def winner_struct(columns: Sequence[str], first: Sequence[str] = ()) -> F.Column:
@@ -15,7 +16,9 @@ def winner_struct(columns: Sequence[str], first: Sequence[str] = ()) -> F.Column
 
     Struct comparison in Spark is field by field with nulls lowest, so the
     greatest struct is the row with the latest ``first`` values, ties going
-    to the greatest row when all columns are compared in table order.
+    to the greatest row when all columns are compared in table order. Its
+    ``max`` is the streaming form of ``latest_per_key``, since streaming
+    aggregations keep it in the state store while windows are not allowed.
     """
     order = list(first) + [c for c in columns if c not in first]
     return F.struct(*[F.col(f"`{c}`") for c in order])
@@ -24,24 +27,28 @@ def winner_struct(columns: Sequence[str], first: Sequence[str] = ()) -> F.Column
 def latest_per_key(df: DataFrame, key: str | Sequence[str], first: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest by ``first``, then by every column.
 
-    Written as a ``max`` aggregation rather than a window, so Spark combines
-    rows map-side before the shuffle: a key that holds a large share of all
-    rows is reduced to one row per input partition before it moves.
-    The survivor depends only on the rows, never on partitioning or order.
+    Written as ``row_number() = 1`` over the key, which Spark plans with a
+    per-partition group limit below the shuffle: each input partition keeps
+    only its best row per key before anything moves, so a key holding a
+    large share of all rows is reduced map-side, and the final pick runs in
+    parallel across shuffle partitions. Descending order with nulls last is
+    the same order as the greatest struct with nulls lowest. The survivor
+    depends only on the rows, never on partitioning or input order.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
-    rest = [c for c in cols if c not in keys]
-    best = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
-        F.max(winner_struct(rest, [c for c in first if c not in keys])).alias(WINNER)
+    lead = [c for c in first if c not in keys]
+    order = lead + [c for c in cols if c not in keys and c not in lead]
+    best = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(
+        *[F.col(f"`{c}`").desc_nulls_last() for c in order]
     )
-    return best.select(*[F.col(f"`{c}`") if c in keys else F.col(f"{WINNER}.`{c}`").alias(c) for c in cols])
+    return df.withColumn(RANK, F.row_number().over(best)).where(F.col(RANK) == 1).drop(RANK)
 
 
 def distinct_by_id(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for feeds whose redelivered rows are identical copies.
 
-    Rows sharing the key are equal, so any survivor is the same row; the
-    max aggregation keeps the choice deterministic even if copies differ.
+    Rows sharing the key are equal, so any survivor is the same row; ranking
+    by every column keeps the choice deterministic even if copies differ.
     """
     return latest_per_key(df, key)
