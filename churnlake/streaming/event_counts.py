@@ -1,10 +1,11 @@
 """Windowed counts over the status feed, as streams.
 
 Events published more than 30 days after they happened are not counted.
-Redelivered events are removed by streaming de-duplication on
-(event_id, event_ts) under a 30-day watermark. The feed arrives in publish
-order, so every event that passes the lateness filter is newer than the
-watermark and is never dropped by it, while state for older ids expires.
+Redelivered events are identical rows, so they are removed by streaming
+de-duplication on (event_id, published_ts) under a watermark on the
+publish time: the feed arrives in publish order, so a new row is never
+older than the watermark, while the state for ids published more than 30
+days before the newest row expires instead of growing with the feed.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ def counted_events(events: DataFrame) -> DataFrame:
     """On-time events, one row per event id."""
     return (
         events.where(on_time())
-        .withWatermark("event_ts", WATERMARK)
-        .dropDuplicates(["event_id", "event_ts"])
+        .withWatermark("published_ts", WATERMARK)
+        .dropDuplicates(["event_id", "published_ts"])
     )
 
 
