@@ -257,6 +257,26 @@ def churn_rate_by_value_deal(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_by_df(load_silver(spark, source_dir), "value_deal")
 
 
+def churn_rate_by_tenure_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate per silver tenure bucket (null tenure counts in the open top bucket)."""
+    return rate_by_df(load_silver(spark, source_dir), "tenure_bucket")
+
+
+def unmatched_states_df(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Silver state values (null included) that match no reference state exactly.
+
+    Counted per state first and then anti-joined to the small reference
+    list, so the join sees one row per distinct state value.
+    """
+    per_state = silver.groupBy("state").agg(*rate_measures())
+    return per_state.join(zones.select("state"), on="state", how="left_anti").select("state", "customers", "churned")
+
+
+def unmatched_state_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State spellings that the zone reports cannot place, with their customers."""
+    return unmatched_states_df(load_silver(spark, source_dir), read_state_zones(spark, source_dir))
+
+
 def churn_rate_by_charge_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate per monthly-charge band."""
     return rate_by_band_df(load_silver(spark, source_dir), "charge_band", charge_band("monthly_charge"))

@@ -42,6 +42,7 @@ CHURN_RATE_BY_PAYMENT_SQL = rate_by_sql("payment_method", "payment_method")
 CHURN_RATE_BY_INTERNET_TYPE_SQL = rate_by_sql("internet_type", "internet_type")
 CHURN_RATE_BY_REFERRALS_SQL = rate_by_sql("number_of_referrals", "number_of_referrals")
 CHURN_RATE_BY_VALUE_DEAL_SQL = rate_by_sql("value_deal", "value_deal")
+CHURN_RATE_BY_TENURE_BUCKET_SQL = rate_by_sql("tenure_bucket", "tenure_bucket")
 CHURN_RATE_BY_CHARGE_BAND_SQL = rate_by_sql(_CHARGE, "charge_band")
 CHURN_RATE_BY_AGE_BAND_SQL = rate_by_sql(_AGE, "age_band")
 
@@ -128,3 +129,8 @@ TOP_REVENUE_CHURNERS_SQL = with_silver(
     FROM silver WHERE customer_status = 'Churned' AND monthly_charge IS NOT NULL
     ORDER BY monthly_charge DESC, customer_id ASC LIMIT 100"""
 )
+
+UNMATCHED_STATE_VALUES_SQL = with_silver(
+    f"""SELECT state, count(*) AS customers, CAST(sum({churned()}) AS BIGINT) AS churned FROM silver s
+    WHERE NOT EXISTS (SELECT 1 FROM state_zones z WHERE z.state = s.state) GROUP BY state"""
+)

@@ -28,10 +28,18 @@ NAMES = DEFAULT.tables
 
 
 def train_and_store(spark: SparkSession, silver: DataFrame) -> tuple[FittedModel, DataFrame]:
-    """Fit, score the test rows, print the accuracy and replace the predictions table."""
-    fitted = fit(silver)
+    """Fit, score the test rows, print the accuracy and replace the predictions table.
+
+    Silver is persisted while the model is fitted and the test rows scored,
+    so the extracts are deduplicated once for both.
+    """
     lake = Lakehouse.from_session(spark)
-    stored = lake.replace(score_test(fitted), NAMES.gold_db, NAMES.predictions, merge_schema=True)
+    silver = silver.persist()
+    try:
+        fitted = fit(silver)
+        stored = lake.replace(score_test(fitted), NAMES.gold_db, NAMES.predictions, merge_schema=True)
+    finally:
+        silver.unpersist()
     accuracy = evaluate.confusion(stored).first()["accuracy"]
     print(f"Test accuracy: {accuracy * 100:.2f}%" if accuracy is not None else "Test accuracy: no test rows")
     return fitted, stored
