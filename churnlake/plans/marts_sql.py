@@ -134,3 +134,40 @@ UNMATCHED_STATE_VALUES_SQL = with_silver(
     f"""SELECT state, count(*) AS customers, CAST(sum({churned()}) AS BIGINT) AS churned FROM silver s
     WHERE NOT EXISTS (SELECT 1 FROM state_zones z WHERE z.state = s.state) GROUP BY state"""
 )
+
+
+def _share_tile(tile: str, dim: str, top: int | None = None) -> str:
+    cut = f" ORDER BY count DESC, {dim} ASC NULLS LAST LIMIT {top}" if top else ""
+    return (
+        f"SELECT '{tile}' AS tile, coalesce(CAST({dim} AS VARCHAR), 'null') AS label, {pct('count', 'total')} AS value "
+        f"FROM (SELECT * FROM (SELECT {dim}, count(*) AS count, sum(count(*)) OVER () AS total FROM silver "
+        f"WHERE customer_status = 'Churned' GROUP BY {dim}){cut})"
+    )
+
+
+_KPI_TILES = " UNION ALL ".join(
+    f"SELECT 'kpi' AS tile, '{label}' AS label, CAST({expr} AS DOUBLE) AS value FROM silver"
+    for label, expr in (
+        ("total_customers", "count(*)"),
+        ("retention_customers", "sum(CASE WHEN customer_status = 'Stayed' THEN 1 ELSE 0 END)"),
+        ("churned_customers", "sum(CASE WHEN customer_status = 'Churned' THEN 1 ELSE 0 END)"),
+        (
+            "monthly_revenue_lost",
+            "round(CAST(CAST(sum(CASE WHEN customer_status = 'Churned' THEN monthly_charge ELSE 0.0 END) "
+            "AS VARCHAR) AS DECIMAL(38,18)), 2)",
+        ),
+    )
+)
+
+DASHBOARD_TILES_SQL = with_silver(
+    " UNION ALL ".join(
+        [
+            _KPI_TILES,
+            _share_tile("top_reasons", "churn_reason", 10),
+            _share_tile("states", "state"),
+            _share_tile("contracts", "contract"),
+            _share_tile("payments", "payment_method"),
+            _share_tile("tenure", "tenure_in_months"),
+        ]
+    )
+)
