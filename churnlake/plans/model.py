@@ -27,14 +27,22 @@ from churnlake.sources import Lakehouse
 NAMES = DEFAULT.tables
 
 
+def model_columns() -> list[str]:
+    """Silver columns the model and the predictions table use."""
+    params = DEFAULT.model
+    wanted = [KEY, STATUS, *params.numeric, *params.categorical, "tenure_bucket"]
+    return list(dict.fromkeys(wanted))
+
+
 def train_and_store(spark: SparkSession, silver: DataFrame) -> tuple[FittedModel, DataFrame]:
     """Fit, score the test rows, print the accuracy and replace the predictions table.
 
-    Silver is persisted while the model is fitted and the test rows scored,
-    so the extracts are deduplicated once for both.
+    Only the columns the model and the predictions use are persisted, while
+    the model is fitted and the test rows scored, so silver is computed once
+    for both.
     """
     lake = Lakehouse.from_session(spark)
-    silver = silver.persist()
+    silver = silver.select(*model_columns()).persist()
     try:
         fitted = fit(silver)
         stored = lake.replace(score_test(fitted), NAMES.gold_db, NAMES.predictions, merge_schema=True)
