@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.config import DEFAULT
+from churnlake.config import DEFAULT, EXTRACT_SCHEMA
 from churnlake.sources import Lakehouse, read_extracts
+from churnlake.sources.csv import read_csv
 
 NAMES = DEFAULT.tables
 
@@ -24,3 +25,15 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.from_session(spark)
     lake.ensure_layers()
     return lake.replace(bronze_df(spark, source_dir), NAMES.bronze_db, NAMES.bronze)
+
+
+def bronze_from_csv(spark: SparkSession, csv_path: str, typed: bool = True) -> DataFrame:
+    """Load a delivered CSV extract into ``bronze_customer_churn``.
+
+    ``typed`` casts the columns by name to the declared extract types;
+    otherwise Spark infers them from the file.
+    """
+    lake = Lakehouse.from_session(spark)
+    lake.ensure_layers()
+    rows = read_csv(spark, csv_path, EXTRACT_SCHEMA if typed else None)
+    return lake.replace(rows.toDF(*[c.lower() for c in rows.columns]), NAMES.bronze_db, NAMES.bronze)
