@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import bpe, fingerprints, language, licenses, lines, packing, sketches, token_files, vectors
+from churnlake.llm import bpe, fingerprints, language, language_model, licenses, lines, packing, sketches, token_files, vectors
 from churnlake.sources.catalog import fresh_folder
 
 
@@ -51,6 +51,12 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is to a model of six sevenths of them, beside a word-count baseline."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    return language_model.score_documents(read(spark, source_dir, "documents"), remainder("doc_id", 7) == 2, tokenizer)
+
+
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of them."""
     docs = read(spark, source_dir, "documents")

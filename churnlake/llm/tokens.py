@@ -15,6 +15,8 @@ from itertools import chain
 
 #: A word with the white space before it, or white space at the end of a text.
 WORDS = re.compile(r"\s*\S+|\s+")
+#: Where a letter meets punctuation, tokens end too.
+PUNCTUATION = re.compile(r"(?<=[^\W\d_])(?=[!\"),.:;?|])")
 #: Characters that are white space to Python's patterns or the tokenizers', but not to both.
 DISPUTED = re.compile("[\x1c-\x1f᠎]")
 
@@ -22,7 +24,7 @@ DISPUTED = re.compile("[\x1c-\x1f᠎]")
 class TokenEncoder:
     """Encodes texts with the tokenizer described by ``definition`` (its JSON text)."""
 
-    def __init__(self, definition: str, remembered: int = 600_000):
+    def __init__(self, definition: str, remembered: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -36,11 +38,14 @@ class TokenEncoder:
         words = [[t] if DISPUTED.search(t) else WORDS.findall(t) for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
+        parts = {w: PUNCTUATION.split(w, 1) for w in set(chain.from_iterable(words)).difference(self.known)}
+        new = list(set(chain.from_iterable(parts.values())).difference(self.known))
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.known.update(zip(part, [array("I", e.ids).tobytes() for e in found]))
+        for word, of in parts.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, of))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
