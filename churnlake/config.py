@@ -179,6 +179,8 @@ CATEGORICAL_FEATURES = (
 # Risk bands on the churn probability: High from 0.80, Medium from 0.50.
 RISK_HIGH = 0.80
 RISK_MEDIUM = 0.50
+#: A customer is predicted to churn above this probability, whatever the risk bands.
+PREDICT_ABOVE = 0.5
 
 # Reproducible split: md5(customer_id || ':' || seed), first 8 hex digits,
 # modulo 100; buckets at or above 100 * train_fraction are test rows.
@@ -214,6 +216,7 @@ class TableNames:
     predictions: str = "gold_churns_predictions"
     run_history: str = "churn_model_runs"
     quarantine: str = "extract_quarantine"
+    validated: str = "extract_validated"
     load_log: str = "bronze_load_log"
 
 

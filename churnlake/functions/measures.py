@@ -23,8 +23,8 @@ def count_where(cond: Column) -> Column:
 
 
 def sum_where(cond: Column, value: str | Column) -> Column:
-    """Sum of ``value`` over rows meeting ``cond``; null amounts are skipped."""
-    return F.sum(F.when(cond, _col(value)).otherwise(F.lit(0.0)))
+    """Sum of ``value`` over rows meeting ``cond``; null amounts count as 0.0."""
+    return F.sum(F.when(cond, F.coalesce(_col(value), F.lit(0.0))).otherwise(F.lit(0.0)))
 
 
 def ratio(part: str | Column, total: str | Column) -> Column:

@@ -52,11 +52,11 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     """Every row whose non-null key is duplicated, with the key's row count.
 
-    The counts are aggregated map-side first, then joined back on the key:
-    a sort-merge join whose skewed partitions adaptive execution splits, so
-    a key holding a large share of rows does not land on one task whole.
+    The counts are aggregated map-side first, then dealt out once more before
+    they are joined back on the key. Both sides of the join are so shuffled for
+    it alone, which lets adaptive execution split a key with very many rows.
     """
-    dups = duplicate_keys(df, key)
+    dups = duplicate_keys(df, key).repartition("count")
     return df.join(dups, on=key, how="inner").select(*df.columns, "count")
 
 

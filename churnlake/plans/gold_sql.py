@@ -19,7 +19,7 @@ EXECUTIVE_SUMMARY_SQL = with_silver(
       CAST(sum(CASE WHEN customer_status = 'Stayed' THEN 1 ELSE 0 END) AS BIGINT) AS retention_customers,
       CAST(sum(CASE WHEN customer_status = 'Churned' THEN 1 ELSE 0 END) AS BIGINT) AS churned_customers,
       {pct("sum(CASE WHEN customer_status = 'Joined' THEN 1 ELSE 0 END)", 'count(*)')} AS new_customers_rate_percent,
-      {round2("sum(CASE WHEN customer_status = 'Churned' THEN monthly_charge ELSE 0.0 END)")} AS monthly_revenue_lost
+      {round2("sum(CASE WHEN customer_status = 'Churned' THEN coalesce(monthly_charge, 0.0) ELSE 0.0 END)")} AS monthly_revenue_lost
     FROM silver"""
 )
 

@@ -153,7 +153,7 @@ _KPI_TILES = " UNION ALL ".join(
         ("churned_customers", "sum(CASE WHEN customer_status = 'Churned' THEN 1 ELSE 0 END)"),
         (
             "monthly_revenue_lost",
-            "round(CAST(CAST(sum(CASE WHEN customer_status = 'Churned' THEN monthly_charge ELSE 0.0 END) "
+            "round(CAST(CAST(sum(CASE WHEN customer_status = 'Churned' THEN coalesce(monthly_charge, 0.0) ELSE 0.0 END) "
             "AS VARCHAR) AS DECIMAL(38,18)), 2)",
         ),
     )

@@ -20,7 +20,7 @@ from churnlake.model.features import (
     feature_layout,
     model_rows,
 )
-from churnlake.model.train import FittedModel, fit, score, score_test
+from churnlake.model.train import PREDICTION_COLUMNS, FittedModel, fit, score, score_test
 from churnlake.plans.silver import load_silver
 from churnlake.sources import Lakehouse
 
@@ -56,7 +56,7 @@ def train_and_store(spark: SparkSession, silver: DataFrame) -> tuple[FittedModel
 def churn_model_train_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out customers with churn probability, prediction and risk band."""
     _, stored = train_and_store(spark, load_silver(spark, source_dir))
-    return stored.select(*[c for c in stored.columns if c != "probability"])
+    return stored.select(*PREDICTION_COLUMNS)
 
 
 def churn_model_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reproducible train/test assignment per silver customer."""
-    return add_split(load_silver(spark, source_dir)).select(KEY, "split")
+    return add_split(load_silver(spark, source_dir).select(KEY)).select(KEY, "split")
 
 
 def category_index(spark: SparkSession, source_dir: str) -> DataFrame:

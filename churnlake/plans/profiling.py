@@ -87,16 +87,11 @@ def extract_validation_quarantine(spark: SparkSession, source_dir: str) -> DataF
     """Raw rows breaking a validation rule, with the rules they break.
 
     The failing rows are written whole, with their reasons, to the
-    quarantine table in bronze; the passing rows are what downstream jobs
-    that need clean input would read.
+    quarantine table in bronze, and the passing rows, unchanged, to the
+    validated table beside it, for jobs that need clean input.
     """
     lake = Lakehouse.from_session(spark)
-    _, failing = quality.split_valid(read_extracts(spark, source_dir))
+    valid, failing = quality.split_valid(read_extracts(spark, source_dir))
+    lake.replace(valid, NAMES.bronze_db, NAMES.validated)
     stored = lake.replace(failing, NAMES.bronze_db, NAMES.quarantine)
     return stored.select(KEY, "extract_ts", "source_file", F.col("failed_rules"))
-
-
-def validated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw rows that break no validation rule, unchanged."""
-    valid, _ = quality.split_valid(read_extracts(spark, source_dir))
-    return valid

@@ -9,13 +9,16 @@ reports show the data as delivered.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.config import DEFAULT, EXTRACT_TS, KEY, NULL_FILLS, YES_NO_COLUMNS
 from churnlake.functions import tenure_bucket, yes_no_flag
 from churnlake.operators.dedupe import latest_per_key
-from churnlake.sources import Lakehouse, read_extracts
+from churnlake.sources import Lakehouse, fs, read_extracts
+from churnlake.sources.extracts import table_path
 
 
 def current_rows(extracts: DataFrame) -> DataFrame:
@@ -47,12 +50,23 @@ def silver_df(extracts: DataFrame) -> DataFrame:
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver computed from the delivered extracts under ``source_dir``."""
-    return silver_df(read_extracts(spark, source_dir))
+    """Stored silver of the delivered extracts under ``source_dir``.
+
+    It is built when first asked for, and again once the names, sizes or times
+    of the delivered files differ from those it was built from, so reports read
+    only the columns they need from it.
+    """
+    files = fs.list_files(spark, table_path(source_dir, "churn_extracts"))
+    delivered = hashlib.sha256(repr(files).encode()).hexdigest()[:24]
+    lake = Lakehouse.from_session(spark)
+    built = f"{DEFAULT.tables.silver}_of_{delivered}"
+    if lake.newest(DEFAULT.tables.silver_db, built) is None:
+        return lake.replace(silver_df(read_extracts(spark, source_dir)), DEFAULT.tables.silver_db, built)
+    return lake.table(DEFAULT.tables.silver_db, built)
 
 
 def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver from the extracts and replace table ``silver_churns_data``."""
     lake = Lakehouse.from_session(spark)
     names = DEFAULT.tables
-    return lake.replace(load_silver(spark, source_dir), names.silver_db, names.silver)
+    return lake.replace(silver_df(read_extracts(spark, source_dir)), names.silver_db, names.silver)

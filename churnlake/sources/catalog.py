@@ -1,25 +1,26 @@
 """Layer databases and table writes.
 
-Tables are Parquet with an explicit location under the layer's folder, so
-they survive a restarted session and a second run replaces rather than
-collides. The root defaults to the session's warehouse directory.
-Parquet overwrites are not atomic: a reader during the write can see a
-partial table, and a failed write leaves the table to be rewritten by the
-next run.
+Tables are Parquet under the layer's folder. Every replacement is written to a
+new folder, to which the table's name then points: results read from an earlier
+one stay readable, and a failed write leaves the old table as it was. A later
+session finds the newest complete folder. Older folders are kept for whoever
+still reads them. The root defaults to the session's warehouse directory.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlake.config import DEFAULT, TableNames
 from churnlake.sources import fs
 
+VERSION = "version-"
+
 
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
@@ -69,72 +70,48 @@ class Lakehouse:
     def qualified(self, db: str, name: str) -> str:
         return f"`{db}`.`{name}`"
 
-    def replace(
-        self,
-        df: DataFrame,
-        db: str,
-        name: str,
-        merge_schema: bool = False,
-        partition_by: list[str] | None = None,
-    ) -> DataFrame:
+    def replace(self, df: DataFrame, db: str, name: str, merge_schema: bool = False) -> DataFrame:
         """Replace table ``db.name`` with ``df``'s rows and return the stored table.
 
         With ``merge_schema`` the columns of the old table that ``df`` lacks
         are kept, as nulls, after ``df``'s own columns.
         """
         self.ensure_layers()
-        location = self.path(db, name)
-        if merge_schema:
-            old = self._stored_schema(location)
-            if old is not None:
-                have = set(c.lower() for c in df.columns)
-                extra = [f for f in old.fields if f.name.lower() not in have]
-                if extra:
-                    df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-        writer = df.write.mode("overwrite").format("parquet").option("path", location)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(db, name))
-        self.spark.catalog.refreshTable(self.qualified(db, name))
-        return self.spark.table(self.qualified(db, name))
+        old = self.newest(db, name) if merge_schema else None
+        if old:
+            have = set(c.lower() for c in df.columns)
+            extra = [f for f in self.spark.read.parquet(old).schema.fields if f.name.lower() not in have]
+            df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        location = f"{self.path(db, name)}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(location)
+        self._point(db, name, location)
+        return self.spark.read.parquet(location)
 
     def append(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Append ``df``'s rows to ``db.name``, creating the table if needed."""
         self.ensure_layers()
-        location = self.path(db, name)
-        self._register_if_stored(db, name)
-        (
-            df.write.mode("append")
-            .format("parquet")
-            .option("path", location)
-            .saveAsTable(self.qualified(db, name))
-        )
-        self.spark.catalog.refreshTable(self.qualified(db, name))
-        return self.spark.table(self.qualified(db, name))
+        df.write.mode("append").parquet(self.newest(db, name) or self.path(db, name))
+        return self.table(db, name)
 
     def table(self, db: str, name: str) -> DataFrame:
-        """The stored table, registering its location in a fresh session."""
+        """The newest complete version of the stored table."""
         self.ensure_layers()
-        self._register_if_stored(db, name)
-        return self.spark.table(self.qualified(db, name))
-
-    def exists(self, db: str, name: str) -> bool:
-        return fs.exists(self.spark, self.path(db, name))
-
-    def _register_if_stored(self, db: str, name: str) -> None:
-        location = self.path(db, name)
-        if not self.spark.catalog.tableExists(f"{db}.{name}") and self._stored_schema(location):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(db, name)} "
-                f"USING parquet LOCATION '{location}'"
-            )
-            if any(c.isPartition for c in self.spark.catalog.listColumns(f"{db}.{name}")):
-                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(db, name)}")
-
-    def _stored_schema(self, location: str) -> T.StructType | None:
-        if not fs.exists(self.spark, location):
-            return None
-        try:
-            return self.spark.read.parquet(location).schema
-        except Exception:
-            return None
+        location = self.newest(db, name)
+        if location is None:
+            raise ValueError(f"no table {db}.{name} under {self.root}")
+        self._point(db, name, location)
+        return self.spark.read.parquet(location)
+
+    def newest(self, db: str, name: str) -> str | None:
+        """The folder of the table's newest complete version, or None without any."""
+        path = self.path(db, name)
+        versions = [v for v in fs.list_dirs(self.spark, path) if v.startswith(VERSION)]
+        complete = [v for v in sorted(versions) if fs.exists(self.spark, f"{path}/{v}/_SUCCESS")]
+        if complete:
+            return f"{path}/{complete[-1]}"
+        return path if fs.exists(self.spark, f"{path}/_SUCCESS") else None
+
+    def _point(self, db: str, name: str, location: str) -> None:
+        """Let the catalog's name stand for ``location``; the files of its old one stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(db, name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(db, name)} USING parquet LOCATION '{location}'")

@@ -29,15 +29,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the plain files directly under ``path``."""
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of a plain file, or of all under a folder."""
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath()) for s in fs.listStatus(p) if s.isFile()]
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme, as Spark stores table locations."""
-    fs, p = _fs_and_path(spark, path)
-    return str(fs.makeQualified(p))
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return sorted(files)

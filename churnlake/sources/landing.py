@@ -1,60 +1,61 @@
 """Append newly delivered extract files to bronze, each file once.
 
-A delivered file is the set of rows sharing a ``source_file`` value. The
-landing folder is read as a file stream, so Spark's checkpoint remembers
-which landing files were read; a load log records which ``source_file``
-values are in bronze, so a file delivered again under the same name is
-skipped. Bronze is partitioned by ``source_file`` and each micro-batch
-writes its files with dynamic partition overwrite before logging them: a
-run stopped between the two steps rewrites the same partitions when it
-resumes, and a file is never half loaded or loaded twice.
+A delivered file is the set of rows sharing a ``source_file`` value. Each
+delivery comes in a folder of its own under the landing folder and may spread
+a file over several parts, which may arrive one after another. The landing
+folder is read as a file stream, so Spark's checkpoint remembers which parts
+were read; a load log records which delivery each ``source_file`` was loaded
+from, so that all parts of the first delivery are loaded and later deliveries
+under the same name are skipped. Bronze and log are partitioned by micro-batch
+and written with dynamic partition overwrite: a run stopped halfway rewrites
+the same partitions when it resumes, and no part is lost or loaded twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlake.config import EXTRACT_SCHEMA, SOURCE_FILE
 from churnlake.sources import fs
 from churnlake.streaming.common import file_stream, run_until_caught_up
 
-LANDING_FILE = "_landing_file"
+DELIVERY, BATCH = "_delivery", "load_batch"
+LOG_SCHEMA = f"{SOURCE_FILE} string, {DELIVERY} string, rows bigint, loaded_ts timestamp, {BATCH} bigint"
 
 
-def loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
+def loaded_files(spark: SparkSession, log_path: str, before: int) -> DataFrame:
+    """(source_file, delivery) of the files loaded by batches before ``before``."""
     if not fs.exists(spark, log_path):
-        return spark.createDataFrame([], f"{SOURCE_FILE} string")
-    return spark.read.parquet(log_path).select(SOURCE_FILE)
+        return spark.createDataFrame([], LOG_SCHEMA).select(SOURCE_FILE, DELIVERY)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    return log.where(F.col(BATCH) < before).select(SOURCE_FILE, DELIVERY)
 
 
-def one_copy_per_file(batch: DataFrame) -> DataFrame:
-    """Rows of each source_file from one landing file only (the first by path).
-
-    Guards against a file delivered twice within the same micro-batch.
-    """
-    first = batch.groupBy(SOURCE_FILE).agg(F.min(LANDING_FILE).alias("_first"))
-    joined = batch.join(first, on=SOURCE_FILE)
-    return joined.where(F.col(LANDING_FILE) == F.col("_first")).drop("_first")
+def first_deliveries(batch: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of ``batch`` from each file's first delivery: the loaded one, or else the first by name."""
+    known = loaded.select(SOURCE_FILE, DELIVERY, F.lit(0).alias("_new"))
+    seen = batch.select(SOURCE_FILE, DELIVERY, F.lit(1).alias("_new")).unionByName(known)
+    first = seen.groupBy(F.col(SOURCE_FILE).alias("_file")).agg(F.min(F.struct("_new", DELIVERY))[DELIVERY].alias("_first"))
+    of_file = F.col(SOURCE_FILE).eqNullSafe(F.col("_file")) & (F.col(DELIVERY) == F.col("_first"))
+    return batch.join(first, of_file, "left_semi")
 
 
 def append_new_files(spark: SparkSession, bronze_path: str, log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = one_copy_per_file(batch).join(loaded_files(spark, log_path), on=SOURCE_FILE, how="left_anti")
-        fresh = fresh.drop(LANDING_FILE).persist()
+        number = F.lit(batch_id).cast("bigint")
+        fresh = first_deliveries(batch, loaded_files(spark, log_path, batch_id)).persist()
         try:
-            files = fresh.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
+            files = fresh.groupBy(SOURCE_FILE, DELIVERY).agg(F.count(F.lit(1)).alias("rows"))
             if files.isEmpty():
                 return
-            (
-                fresh.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(SOURCE_FILE)
-                .parquet(bronze_path)
-            )
-            files.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-                "loaded_ts", F.current_timestamp()
-            ).write.mode("append").parquet(log_path)
+            for rows, path in (
+                (fresh.drop(DELIVERY), bronze_path),
+                (files.withColumn("loaded_ts", F.current_timestamp()), log_path),
+            ):
+                writer = rows.withColumn(BATCH, number).write.mode("overwrite")
+                writer.option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
         finally:
             fresh.unpersist()
 
@@ -69,13 +70,18 @@ def ingest_landing(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Load the landing files not yet loaded into bronze; return bronze."""
-    stream = file_stream(spark, landing, EXTRACT_SCHEMA, max_files_per_trigger).withColumn(
-        LANDING_FILE, F.input_file_name()
+    """Load the parts not yet loaded from the deliveries under ``landing`` into bronze; return bronze."""
+    stream = file_stream(spark, f"{landing.rstrip('/')}/*", EXTRACT_SCHEMA, max_files_per_trigger).withColumn(
+        DELIVERY, F.regexp_extract(F.input_file_name(), "([^/]+)/[^/]+$", 1)
     )
     run_until_caught_up(stream, append_new_files(spark, bronze_path, log_path), checkpoint)
     return read_incremental_bronze(spark, bronze_path)
 
 
 def read_incremental_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return spark.read.parquet(bronze_path).select(*[f.name for f in EXTRACT_SCHEMA.fields])
+    """Every loaded row; none if nothing has arrived yet."""
+    names = [f.name for f in EXTRACT_SCHEMA.fields]
+    if not fs.exists(spark, bronze_path):
+        return spark.createDataFrame([], EXTRACT_SCHEMA)
+    schema = T.StructType([*EXTRACT_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(schema).parquet(bronze_path).select(*names)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlake.config import EXTRACT_SCHEMA
+from churnlake.sources import fs
 from churnlake.sources.catalog import fresh_folder
 from churnlake.streaming.common import delivered_glob, file_stream, run_until_caught_up
 
@@ -44,8 +46,11 @@ def ingest_stream(
 
 
 def read_bronze_stream(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = spark.read.parquet(table_path)
-    return stored.select(*[f.name for f in EXTRACT_SCHEMA.fields], BATCH)
+    """The ingested rows with their batch number; none if nothing has arrived yet."""
+    schema = T.StructType([*EXTRACT_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    if not fs.exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def bronze_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

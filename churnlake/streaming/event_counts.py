@@ -1,11 +1,9 @@
 """Windowed counts over the status feed, as streams.
 
 Events published more than 30 days after they happened are not counted.
-Redelivered events are identical rows, so they are removed by streaming
-de-duplication on (event_id, published_ts) under a watermark on the
-publish time: the feed arrives in publish order, so a new row is never
-older than the watermark, while the state for ids published more than 30
-days before the newest row expires instead of growing with the feed.
+Redelivered events are removed by streaming de-duplication on the event id.
+Files may arrive in any order of publish time, so ids are remembered for
+good: an expiring state would drop events that arrive long after newer ones.
 """
 
 from __future__ import annotations
@@ -13,23 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.config import CHURNED, LATE_AFTER_SECONDS, STATUS_EVENT_SCHEMA
+from churnlake.config import CHURNED, STATUS_EVENT_SCHEMA
 from churnlake.functions import utc_month_start
 from churnlake.operators.events import on_time
 from churnlake.sources.catalog import fresh_folder
 from churnlake.sources.snapshots import SnapshotTable, replace_keys
 from churnlake.streaming.common import delivered_glob, file_stream, run_until_caught_up
 
-WATERMARK = f"{LATE_AFTER_SECONDS} seconds"
-
 
 def counted_events(events: DataFrame) -> DataFrame:
     """On-time events, one row per event id."""
-    return (
-        events.where(on_time())
-        .withWatermark("published_ts", WATERMARK)
-        .dropDuplicates(["event_id", "published_ts"])
-    )
+    return events.where(on_time()).dropDuplicates(["event_id"])
 
 
 def monthly_counts_stream(
