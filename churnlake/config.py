@@ -155,6 +155,15 @@ SPELLING_COLUMNS = (
     "customer_status",
 ) + YES_NO_COLUMNS
 
+# Standard spellings of categories whose values are listed here; states are listed in a table.
+STANDARD_VALUES = {
+    "gender": ("Female", "Male"),
+    "contract": ("Month-to-Month", "One Year", "Two Year"),
+    "payment_method": ("Bank Withdrawal", "Credit Card", "Mailed Check", "Mobile Wallet"),
+    "internet_type": ("Cable", "DSL", "Fiber Optic"),
+    STATUS: VALID_STATUSES,
+}
+
 # Model features, in feature-vector order.
 NUMERIC_FEATURES = (
     "age",
@@ -194,6 +203,11 @@ PIVOT_PAYMENTS = ("Bank Withdrawal", "Credit Card", "Mailed Check", "Mobile Wall
 LATE_AFTER_SECONDS = 30 * 86400
 
 
+# Penalties compared when the model is tuned, smallest first, and the number of folds.
+PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
+FOLDS = 5
+
+
 @dataclass(frozen=True)
 class TableNames:
     """Where each layer's tables are stored in the catalog."""
@@ -218,6 +232,12 @@ class TableNames:
     quarantine: str = "extract_quarantine"
     validated: str = "extract_validated"
     load_log: str = "bronze_load_log"
+    csv_customers: str = "bronze_csv_customers"
+    csv_quarantine: str = "csv_line_quarantine"
+    standardised: str = "silver_churns_standardised"
+    silver_builds: str = "silver_builds"
+    customer_history: str = "customer_history"
+    next_extract_scores: str = "gold_next_extract_scores"
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Per-customer history across extracts: status transitions and changes."""
+"""Per-customer history across extracts and the status feed: transitions, changes, versions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.config import EXTRACT_TS, KEY, SOURCE_FILE, STATUS
 from churnlake.operators.dedupe import latest_per_key
+from churnlake.operators.events import distinct_events
 
 
 def snapshots(extracts: DataFrame) -> DataFrame:
@@ -65,3 +66,40 @@ def change_capture(extracts: DataFrame) -> DataFrame:
         changed.alias("changed_columns"),
     )
     return out.where(F.size("changed_columns") > 0)
+
+
+def status_history(extracts: DataFrame, events: DataFrame) -> DataFrame:
+    """Each customer's statuses from both sources, in the order in which they held.
+
+    At equal times the extract's status comes first, then events by id. Customer
+    ids are compared exactly; a late event stands where it happened.
+    """
+    def entries(rows: DataFrame, ts: str, rank: int, event_id: F.Column, status: str, source: str) -> DataFrame:
+        entry = F.struct(
+            F.col(ts).alias("status_ts"), F.lit(rank).alias("rank"), event_id.cast("bigint").alias("event_id"),
+            F.col(status).alias("status"), F.lit(source).alias("source"),
+        )
+        return rows.select(KEY, entry.alias("entry"))
+
+    reported = entries(snapshots(extracts), EXTRACT_TS, 0, F.lit(0), STATUS, "extract")
+    fed = entries(distinct_events(events, KEY, "event_ts", "new_status"), "event_ts", 1, F.col("event_id"), "new_status", "feed")
+    listed = reported.union(fed).groupBy(KEY).agg(F.sort_array(F.collect_list("entry")).alias("history"))
+    shown = lambda entry: F.struct(*[entry[c].alias(c) for c in ("status_ts", "status", "source")])
+    return listed.select(KEY, F.transform("history", shown).alias("history"))
+
+
+def record_versions(snaps: DataFrame) -> DataFrame:
+    """Every version of each customer's record with its period of validity.
+
+    ``snaps`` has one row per customer and extract. A row that equals the one
+    before it, but for extract time and file, continues that version. The last
+    version of a customer has no end and is current.
+    """
+    kept = [c for c in snaps.columns if c not in (KEY, EXTRACT_TS, SOURCE_FILE)]
+    ordered = Window.partitionBy(KEY).orderBy(EXTRACT_TS)
+    record = F.struct(*[F.col(f"`{c}`") for c in kept])
+    starts = snaps.withColumn("_same", record.eqNullSafe(F.lag(record).over(ordered))).where(~F.col("_same"))
+    versions = starts.withColumn("valid_to", F.lead(EXTRACT_TS).over(ordered))
+    return versions.select(
+        KEY, F.col(EXTRACT_TS).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *[f"`{c}`" for c in kept]
+    )

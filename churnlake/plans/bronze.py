@@ -8,10 +8,13 @@ table rather than twice the rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlake.config import DEFAULT, EXTRACT_SCHEMA
 from churnlake.sources import Lakehouse, read_extracts
 from churnlake.sources.csv import read_csv
+from churnlake.sources.csv_lines import parse_lines
+from churnlake.sources.extracts import table_path
 
 NAMES = DEFAULT.tables
 
@@ -37,3 +40,17 @@ def bronze_from_csv(spark: SparkSession, csv_path: str, typed: bool = True) -> D
     lake.ensure_layers()
     rows = read_csv(spark, csv_path, EXTRACT_SCHEMA if typed else None)
     return lake.replace(rows.toDF(*[c.lower() for c in rows.columns]), NAMES.bronze_db, NAMES.bronze)
+
+
+def bronze_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the lines of delivered CSV files into a typed bronze table.
+
+    Lines that do not fit their header or hold a bad number go to a quarantine
+    table with the reason and the text of each bad number; they never stop the load.
+    """
+    lake = Lakehouse.from_session(spark)
+    parsed = parse_lines(spark.read.parquet(table_path(source_dir, "raw_csv_lines")))
+    bad = parsed.where("reason is not null").drop("customer")
+    lake.replace(bad, NAMES.bronze_db, NAMES.csv_quarantine)
+    good = parsed.where(F.col("reason").isNull()).select("line_id", "file_name", "customer.*")
+    return lake.replace(good, NAMES.bronze_db, NAMES.csv_customers)

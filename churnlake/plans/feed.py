@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.operators import events
+from churnlake.operators import events, history
 from churnlake.sources import read_extracts, read_status_events
 
 
@@ -27,3 +27,8 @@ def orphan_status_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events about customer ids that no extract contains."""
     known = read_extracts(spark, source_dir).select("customer_id")
     return events.orphan_events(read_status_events(spark, source_dir), known)
+
+
+def customer_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the ordered statuses from extracts and feed."""
+    return history.status_history(read_extracts(spark, source_dir), read_status_events(spark, source_dir))

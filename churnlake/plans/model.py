@@ -8,11 +8,11 @@ fitted model or the stored predictions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.config import CHURNED, DEFAULT, KEY, STATUS
-from churnlake.model import evaluate, registry
+from churnlake.config import CHURNED, DEFAULT, EXTRACT_TS, KEY, STATUS
+from churnlake.model import evaluate, registry, tuning
 from churnlake.model.features import (
     add_label,
     add_split,
@@ -21,8 +21,9 @@ from churnlake.model.features import (
     model_rows,
 )
 from churnlake.model.train import PREDICTION_COLUMNS, FittedModel, fit, score, score_test
-from churnlake.plans.silver import load_silver
-from churnlake.sources import Lakehouse
+from churnlake.operators.history import snapshots
+from churnlake.plans.silver import clean, load_silver
+from churnlake.sources import Lakehouse, read_extracts
 
 NAMES = DEFAULT.tables
 
@@ -130,3 +131,41 @@ def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_vector_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature-vector slot names: five numerics, then one-hot blocks."""
     return feature_layout(spark, category_index_df(load_silver(spark, source_dir)))
+
+
+def model_calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean churn probability and actual churn rate of the test rows, by decile of probability."""
+    _, stored = train_and_store(spark, load_silver(spark, source_dir))
+    return evaluate.calibration(stored)
+
+
+def next_extract_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer who is still there is to have churned by the next extract.
+
+    The model learns from past extracts: a customer's row, and whether the next
+    one says Churned. The scores are stored in gold.
+    """
+    lake = Lakehouse.from_session(spark)
+    newest = Window.partitionBy(KEY).orderBy(EXTRACT_TS)
+    rows = clean(snapshots(read_extracts(spark, source_dir)))
+    following = F.lead(F.struct(F.col(STATUS).alias("status"))).over(newest)
+    rows = rows.withColumn("following", following).where(~F.col(STATUS).eqNullSafe(CHURNED)).select(*model_columns(), EXTRACT_TS, "following").persist()
+    try:
+        # The label is read from the status, so examples carry the status that followed.
+        fitted = fit(rows.where("following is not null").withColumn(STATUS, F.col("following.status")))
+        accuracy = evaluate.confusion(score(fitted.model, fitted.test)).first()["accuracy"]
+        print(f"Test accuracy: {accuracy * 100:.2f}%" if accuracy is not None else "Test accuracy: no test rows")
+        scored = score(fitted.model, model_rows(rows.where("following is null")))
+        result = scored.select(KEY, F.col(EXTRACT_TS).alias("as_of"), "churn_probability", "churn_risk")
+        return lake.replace(result, NAMES.gold_db, NAMES.next_extract_scores)
+    finally:
+        rows.unpersist()
+
+
+def churn_model_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean cross-validated AUC of each penalty; the best is refitted, tested once and saved."""
+    lake = Lakehouse.from_session(spark)
+    tuned = tuning.tune(load_silver(spark, source_dir))
+    print(f"Test accuracy: {tuned.test_accuracy * 100:.2f}%" if tuned.test_accuracy is not None else "Test accuracy: no test rows")
+    registry.save_model(tuned.model, registry.model_path(lake, registry.new_run_id()))
+    return spark.createDataFrame(tuned.results, "penalty double, mean_auc double, selected boolean")

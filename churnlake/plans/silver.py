@@ -10,14 +10,17 @@ reports show the data as delivered.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.config import DEFAULT, EXTRACT_TS, KEY, NULL_FILLS, YES_NO_COLUMNS
+from churnlake.config import DEFAULT, EXTRACT_TS, KEY, NULL_FILLS, STATUS, YES_NO_COLUMNS
 from churnlake.functions import tenure_bucket, yes_no_flag
 from churnlake.operators.dedupe import latest_per_key
-from churnlake.sources import Lakehouse, fs, read_extracts
+from churnlake.operators.history import record_versions, snapshots
+from churnlake.operators.standardise import standardise
+from churnlake.sources import Lakehouse, fs, read_extracts, read_state_zones
 from churnlake.sources.extracts import table_path
 
 
@@ -70,3 +73,34 @@ def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.from_session(spark)
     names = DEFAULT.tables
     return lake.replace(silver_df(read_extracts(spark, source_dir)), names.silver_db, names.silver)
+
+
+def silver_standardise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver of rows whose ids and categories were first brought to one spelling; stored beside silver."""
+    lake = Lakehouse.from_session(spark)
+    rows = standardise(read_extracts(spark, source_dir), read_state_zones(spark, source_dir))
+    return lake.replace(silver_df(rows), DEFAULT.tables.silver_db, DEFAULT.tables.standardised)
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of each cleaned customer record with its period of validity."""
+    lake = Lakehouse.from_session(spark)
+    versions = record_versions(clean(snapshots(read_extracts(spark, source_dir))))
+    return lake.replace(versions, DEFAULT.tables.silver_db, DEFAULT.tables.customer_history)
+
+
+def silver_build_versions(
+    spark: SparkSession, source_dir: str, first_until: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """What two readers see of one table: one opened it before its replacement, one after.
+
+    The first build holds the extracts before ``first_until``, the second all.
+    """
+    lake = Lakehouse.from_session(spark)
+    extracts, table = read_extracts(spark, source_dir), (DEFAULT.tables.silver_db, DEFAULT.tables.silver_builds)
+    lake.replace(silver_df(extracts.where(F.col(EXTRACT_TS) < F.lit(first_until))), *table)
+    early_reader = lake.table(*table)
+    lake.replace(silver_df(extracts), *table)
+    late_reader = lake.table(*table)
+    seen = lambda rows, build: rows.select(F.lit(build).alias("build"), KEY, EXTRACT_TS, STATUS, "monthly_charge")
+    return seen(early_reader, 1).union(seen(late_reader, 2))
