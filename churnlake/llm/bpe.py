@@ -87,60 +87,56 @@ class PerfectHash:
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of a pre-token, merging the lowest-ranked adjacent pair (leftmost first) until none is left."""
     n = len(piece)
-    ends, after, before = list(range(1, n + 1)), list(range(1, n + 1)), list(range(-1, n - 1))
+    # By where a part starts: its end, which is also where the next one starts, and the start of the one before.
+    ends, before = [*range(1, n + 1), 0], [*range(-1, n)]
     get = ranks.get
     heap = [(r, i, i + 2) for i in range(n - 1) if (r := get(piece[i : i + 2])) is not None]
     heapify(heap)
     while heap:
         _, i, end = heappop(heap)
-        j = after[i] if ends[i] else n
-        if j >= n or ends[j] != end:  # one of its parts has been merged since
+        j = ends[i]
+        if not j or ends[j] != end:  # one of its parts has been merged since
             continue
-        ends[i], ends[j] = end, 0
-        after[i] = k = after[j]
-        if k < n:
-            before[k] = i
-            if (r := get(piece[i : ends[k]])) is not None:
-                heappush(heap, (r, i, ends[k]))
-        if (h := before[i]) >= 0 and (r := get(piece[h:end])) is not None:
-            heappush(heap, (r, h, end))
+        ends[i], ends[j], before[end] = end, 0, i
+        if end < n and (r := get(piece[i : ends[end]])) is not None:
+            heappush(heap, (r, i, ends[end]))
+        if i and (r := get(piece[before[i] : end])) is not None:
+            heappush(heap, (r, before[i], end))
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : ends[i]]])
-        i = after[i]
+        i = ends[i]
     return ids
 
 
 class BytePairEncoding:
     """Encoder and decoder for one rank table; remembers the words it has met."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 1_000_000):
         import regex
 
         self.ranks, self.remembered = ranks, remembered
         self.whole = PerfectHash(ranks)
         self.split = regex.compile(PATTERN).findall
         self.tokens = {i: t for t, i in ranks.items()}
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
+        found = self.known.get(piece)
         if found is None:
             raw = piece.encode("utf-8", "replace")
             one = self.whole.get(raw)
-            found = self.pieces[piece] = array("I", [one] if one >= 0 else merge(raw, self.ranks)).tobytes()
+            found = self.known[piece] = array("I", [one] if one >= 0 else merge(raw, self.ranks)).tobytes()
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [[t] if DISPUTED.search(t) else WORDS.findall(t) for t in texts]
-        if len(self.words) + len(self.pieces) > self.remembered:
-            self.words.clear()
-            self.pieces.clear()
-        for word in set(chain.from_iterable(words)).difference(self.words):
-            self.words[word] = b"".join(map(self._piece, self.split(word)))
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        for word in set(chain.from_iterable(words)).difference(self.known):
+            self.known[word] = b"".join(map(self._piece, self.split(word)))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
