@@ -24,7 +24,7 @@ DISPUTED = re.compile("[\x1c-\x1f᠎]")
 class TokenEncoder:
     """Encodes texts with the tokenizer described by ``definition`` (its JSON text)."""
 
-    def __init__(self, definition: str, remembered: int = 600_000):
+    def __init__(self, definition: str, remembered: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -50,6 +50,9 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TokenEncoder:
-    """One encoder per worker and tokenizer, so words stay known from task to task."""
-    return TokenEncoder(definition)
+def encoder(definition: str, remembered: int = 1_200_000) -> TokenEncoder:
+    """One encoder per worker and tokenizer, so words stay known from task to task.
+
+    It forgets all words once it knows more than ``remembered``, about 200 bytes each.
+    """
+    return TokenEncoder(definition, remembered)
