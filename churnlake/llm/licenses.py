@@ -81,7 +81,8 @@ OTHER = re.compile(r"[^a-z0-9]+")
 def sentences(text: str) -> list[str]:
     """Identifiers of the known licence sentences of a text, in order; ``?`` for others that speak of a licence."""
     text = text.lower()
-    if not any(sign in text for sign in SIGNS):
+    plain = OTHER.sub(" ", text)  # a sign may be wrapped over two lines
+    if not any(sign in plain for sign in SIGNS):
         return []
     found = []
     for sentence in END.split(text):
