@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by cosine, found within cells of spherical k-means.
 
 Equal vectors of a label are first reduced to one row with their number. A
-vector joins the cell of its nearest centroid and those of centroids almost as
-near, so that close vectors share a cell. Cells are compared in tiles, each one
-matrix product in double precision; a tile returns the number of links of each
-vector and only as many links as connect its groups, so dense groups stay small.
+vector lives in the cell of its nearest centroid and visits those where a vector
+within the threshold may live; of two cells, only one sends visitors to the other.
+So every link is found, and once. Inhabitants are compared with each other and
+with visitors in tiles, each one matrix product in double precision; a tile
+returns the number of links of each vector and only as many links as connect its
+groups, so dense groups stay small.
 """
 
 from __future__ import annotations
@@ -46,15 +48,21 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nda
     return centroids
 
 
-def margin(threshold: float, dimensions: int) -> float:
-    """How much farther than the nearest a centroid may be for a vector to join its cell.
+def cells_of(vectors: np.ndarray, centroids: np.ndarray, threshold: float) -> list[list[int]]:
+    """The cell each unit vector lives in, followed by those it visits.
 
-    Vectors at the threshold lie sqrt(2 - 2 threshold) apart; the margin is four
-    standard deviations of that distance along the line between two centroids,
-    and never more than the greatest possible difference.
+    Let b be the centroid nearest to x, and c that nearest to a vector y at the
+    threshold or closer. y is at most sqrt(2 - 2 threshold) from x and scores no
+    higher with b than with c, so x scores at most that distance times |b - c|
+    higher with b than with c. Visiting every such cell c leaves no link out.
     """
-    apart = (2 - 2 * threshold) ** 0.5
-    return min(2 * apart, 4 * apart * (2 / dimensions) ** 0.5)
+    scores = vectors @ centroids.T
+    home, other = scores.argmax(axis=1)[:, None], np.arange(len(centroids))
+    between = np.sqrt(np.maximum(2 - 2 * centroids[home[:, 0]] @ centroids.T, 0))
+    rounding = 1e-7
+    near = scores.max(axis=1, keepdims=True) - scores <= (2 - 2 * threshold) ** 0.5 * between + rounding
+    near &= (home != other) & ((home < other) ^ ((home + other) % 2 == 1))
+    return [[int(b), *np.flatnonzero(x).tolist()] for b, x in zip(home[:, 0], near)]
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
@@ -63,7 +71,6 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 def _with_cells(classes: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
     """Add ``cells``; vectors of other dimensions than the centroids' all go to cell 0."""
-    slack = margin(threshold, centroids.shape[1])
 
     @F.arrow_udf("array<int>")
     def cells(vectors: pa.Array) -> pa.Array:
@@ -71,9 +78,8 @@ def _with_cells(classes: DataFrame, centroids: np.ndarray, threshold: float) ->
         fit = np.flatnonzero(vectors.value_lengths().to_numpy(zero_copy_only=False) == centroids.shape[1])
         for at in range(0, len(fit), 2000):
             part = fit[at : at + 2000]
-            scores = unit(_matrix(vectors.take(pa.array(part)))) @ centroids.T
-            for i, near in zip(part, scores >= scores.max(axis=1, keepdims=True) - slack):
-                out[i] = np.flatnonzero(near).tolist()
+            for i, near in zip(part, cells_of(unit(_matrix(vectors.take(pa.array(part)))), centroids, threshold)):
+                out[i] = near
         return pa.array(out, pa.list_(pa.int32()))
 
     return classes.withColumn("cells", cells("embedding"))
@@ -81,21 +87,12 @@ def _with_cells(classes: DataFrame, centroids: np.ndarray, threshold: float) ->
 
 def _links_of_tile(threshold: float):
     def links(group: pa.Table) -> pa.Table:
-        own = group.column("cell")[0].as_py()
         key, n = (group.column(c).to_numpy() for c in ("key", "n"))
         side = group.column("side").to_numpy()
         vectors = unit(_matrix(group.column("embedding").combine_chunks()))
-        # Two vectors that also share a lower cell are counted there.
-        lower = [[c for c in cells if c < own] for cells in group.column("cells").to_pylist()]
-        names = {c: i for i, c in enumerate(sorted({c for x in lower for c in x}))}
-        shared = np.zeros((len(key), len(names)), np.float32)
-        for i, x in enumerate(lower):
-            shared[i, [names[c] for c in x]] = 1
         one = np.flatnonzero(side <= 1)
         two = one if not side.any() else np.flatnonzero(side == 2)
         near = vectors[one] @ vectors[two].T >= threshold
-        if names:
-            near &= shared[one] @ shared[two].T == 0
         if two is one:
             np.fill_diagonal(near, False)
         counts = np.zeros(len(key), np.int64)
@@ -151,13 +148,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     sample = unit(np.stack([x for x in sample if len(x) == size]).astype(np.float64))
     cells = min(MOST_CELLS, len(sample), -(-classes.count() // CELL_ROWS))
     placed = _with_cells(classes, spherical_kmeans(sample, cells), threshold).select(
-        "key", "label", "embedding", "n", "cells", F.size("embedding").alias("size"), F.explode("cells").alias("cell")
+        "key", "label", "embedding", "n", F.size("embedding").alias("size"), F.posexplode("cells").alias("visit", "cell")
     )
     place = ["label", "size", "cell"]
-    parts = placed.groupBy(*place).agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    own = F.pmod(F.xxhash64("key"), F.col("parts"))
+    count = lambda rows: F.ceil(F.count(F.when(rows, 1)) / TILE)
+    parts = placed.groupBy(*place).agg(count(F.col("visit") == 0).alias("homes"), count(F.col("visit") > 0).alias("visits"))
+    # Parts of inhabitants come first; each meets all parts, while visitors meet only those.
+    lives, hashed = F.col("visit") == 0, F.xxhash64("key")
+    own = F.when(lives, F.pmod(hashed, "homes")).otherwise(F.col("homes") + F.pmod(hashed, F.greatest("visits", F.lit(1))))
+    met = F.col("homes") + F.when(lives, F.col("visits")).otherwise(0)
     tile = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+        F.sequence(F.lit(0).cast("long"), met - 1),
         lambda other: F.struct(
             F.least(own, other).alias("x"),
             F.greatest(own, other).alias("y"),
@@ -165,9 +166,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         ),
     )
     found = (
-        placed.join(parts, place)
+        placed.join(parts.where("homes > 0"), place)
         .withColumn("tile", F.explode(tile))
-        .select(*place, "tile.x", "tile.y", "tile.side", "key", "n", "embedding", "cells")
+        .select(*place, "tile.x", "tile.y", "tile.side", "key", "n", "embedding")
         .groupBy(*place, "x", "y")
         .applyInArrow(_links_of_tile(threshold), "a long, b long, n_links long")
         .checkpoint()
