@@ -14,7 +14,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import bpe, fingerprints, language, language_model, licenses, lines, packing, sketches, token_files, vectors
+from churnlake.llm import (
+    bpe, fingerprints, language, language_model, licenses, lines, middles, packing, quality, resampling, sketches, token_files, vectors,
+)
 from churnlake.sources.catalog import fresh_folder
 
 
@@ -103,3 +105,24 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group and number of links of each embedding."""
     return vectors.near_duplicate_vectors(read(spark, source_dir, "embeddings"), threshold=0.98)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of four fifths of them."""
+    docs, held_out = read(spark, source_dir, "documents"), remainder("doc_id", 5) == 0
+    model = quality.train_quality_model(docs, read(spark, source_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a tenth of the documents by how much their words resemble those of the benchmark texts."""
+    return resampling.resample(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def filled_in_middles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training; report texts by checksum."""
+    return middles.fill_in_middle(read(spark, source_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(middles.restored(), 256).alias("restored_sha256"),
+    )
