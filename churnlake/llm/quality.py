@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 #: Numbers that stand for a byte, bytes that a filter sees, number of filters.
 CODE, WIDTH, FILTERS = 8, 6, 32
@@ -165,8 +164,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 200
     """
     given = labels.select("doc_id", "quality").where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     sizes = {r.quality: r["count"] for r in given.groupBy("quality").count().collect()}
-    rank = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = given.withColumn("_rank", rank).where(F.col("_rank") <= per_class).select("doc_id", "quality")
+    bad, fine = (given.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for q in (0, 1))
+    chosen = bad.union(fine)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= longest)
     # At most 2 * per_class ids are sent to all tasks, and as many texts come back.
     labelled = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text"), "text", "quality")
