@@ -30,6 +30,11 @@ CURRENT_ROWS_SQL = (
     f"(PARTITION BY customer_id ORDER BY {_TIE_ORDER}) AS _rn FROM churn_extracts "
     "WHERE customer_id IS NOT NULL) WHERE _rn = 1"
 )
+# One row per non-null customer id and extract, by the same rule.
+EXTRACT_ROWS_SQL = (
+    f"SELECT * FROM churn_extracts WHERE customer_id IS NOT NULL "
+    f"QUALIFY row_number() OVER (PARTITION BY customer_id, extract_ts ORDER BY {_TIE_ORDER}) = 1"
+)
 SILVER_SQL = f"SELECT {', '.join(_clean(c) for c in _COLUMNS)}, {_BUCKET} FROM ({CURRENT_ROWS_SQL})"
 
 SILVER_BUILD_SQL = SILVER_SQL

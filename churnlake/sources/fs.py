@@ -37,3 +37,9 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         status = found.next()
         files.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
     return sorted(files)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

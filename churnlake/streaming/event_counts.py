@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from churnlake.config import CHURNED, STATUS_EVENT_SCHEMA
 from churnlake.functions import utc_month_start
 from churnlake.operators.events import on_time
+from churnlake.sources.buckets import INCOMING, BucketedTable
 from churnlake.sources.catalog import fresh_folder
-from churnlake.sources.snapshots import SnapshotTable, replace_keys
 from churnlake.streaming.common import delivered_glob, file_stream, run_until_caught_up
 
 
@@ -30,11 +30,11 @@ def monthly_counts_stream(
     """Counted events and distinct customers per UTC month and status.
 
     The stream keeps one counter per (month, status, customer); each batch
-    replaces the changed counters in a versioned table, and the report sums
+    replaces the changed counters in a bucketed table, and the report sums
     them per (month, status).
     """
-    table = SnapshotTable(spark, table_root)
     key = ["month_start", "new_status", "customer_id"]
+    table = BucketedTable(spark, table_root, key, first=[INCOMING])
     stream = (
         counted_events(file_stream(spark, source, STATUS_EVENT_SCHEMA, max_files_per_trigger))
         .groupBy(utc_month_start("event_ts").alias("month_start"), "new_status", "customer_id")
@@ -42,7 +42,7 @@ def monthly_counts_stream(
     )
 
     def write(df: DataFrame, batch_id: int) -> None:
-        replace_keys(table, df, key, batch_id)
+        table.merge(df, batch_id)
 
     run_until_caught_up(stream, write, checkpoint, output_mode="update")
     current = table.read()
@@ -57,7 +57,7 @@ def sliding_churn_stream(
     spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Counted churn events in 7-day windows starting at every UTC midnight."""
-    table = SnapshotTable(spark, table_root)
+    table = BucketedTable(spark, table_root, ["window_start"], first=[INCOMING], buckets=1)
     churn = counted_events(file_stream(spark, source, STATUS_EVENT_SCHEMA, max_files_per_trigger)).where(
         F.col("new_status") == F.lit(CHURNED)
     )
@@ -67,7 +67,7 @@ def sliding_churn_stream(
     )
 
     def write(df: DataFrame, batch_id: int) -> None:
-        replace_keys(table, df, ["window_start"], batch_id)
+        table.merge(df, batch_id)
 
     run_until_caught_up(stream, write, checkpoint, output_mode="update")
     current = table.read()

@@ -5,7 +5,7 @@ ties to the greater event id) in Spark's checkpointed state store. A
 redelivered event is the same row, so it cannot change the maximum; a late
 event replaces the stored one only if it wins. In update mode each batch
 emits only customers whose winner changed, and the sink replaces those
-keys in a versioned table.
+keys in a bucketed table.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.config import STATUS_EVENT_SCHEMA
+from churnlake.sources.buckets import INCOMING, BucketedTable
 from churnlake.sources.catalog import fresh_folder
-from churnlake.sources.snapshots import SnapshotTable, replace_keys
 from churnlake.streaming.common import delivered_glob, file_stream, run_until_caught_up
 
 COLUMNS = ["customer_id", "status", "status_ts", "event_id", "churn_category", "churn_reason"]
@@ -37,11 +37,11 @@ def current_status(events: DataFrame) -> DataFrame:
 def upsert_stream(
     spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    table = SnapshotTable(spark, table_root)
+    table = BucketedTable(spark, table_root, ["customer_id"], first=[INCOMING])
     stream = current_status(file_stream(spark, source, STATUS_EVENT_SCHEMA, max_files_per_trigger))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        replace_keys(table, df, ["customer_id"], batch_id)
+        table.merge(df, batch_id)
 
     run_until_caught_up(stream, write, checkpoint, output_mode="update")
     current = table.read()
