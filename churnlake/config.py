@@ -238,6 +238,11 @@ class TableNames:
     silver_builds: str = "silver_builds"
     customer_history: str = "customer_history"
     next_extract_scores: str = "gold_next_extract_scores"
+    month_history: str = "gold_month_history"
+    survival_curves: str = "gold_survival_curves"
+    survival_test: str = "gold_survival_test"
+    value_forecast: str = "gold_customer_value_forecast"
+    monthly_reach: str = "gold_monthly_reach"
 
 
 @dataclass(frozen=True)

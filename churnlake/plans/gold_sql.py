@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from churnlake.config import SHARE_SERVICE_COLUMNS
-from churnlake.plans.silver_sql import with_silver
+from churnlake.plans.silver_sql import EXTRACT_ROWS_SQL, with_silver
 from churnlake.plans.sql_text import pct, round2
 
 
@@ -89,3 +89,26 @@ def _count_rows() -> str:
 
 GOLD_TABLE_COUNTS = _count_rows()
 GOLD_REFRESH_SQL = with_silver(GOLD_TABLE_COUNTS)
+
+# Silver as it stood at every month end, counted in all and by three dimensions.
+GOLD_MONTH_HISTORY_SQL = f"""
+WITH bounds AS (
+  SELECT date_trunc('month', min(extract_ts) AT TIME ZONE 'UTC') AS a, date_trunc('month', max(extract_ts) AT TIME ZONE 'UTC') AS b
+  FROM churn_extracts),
+ends AS (SELECT (unnest(generate_series(a, b, INTERVAL 1 MONTH)) + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' AS as_of FROM bounds),
+held AS (
+  SELECT as_of, contract, payment_method, state, customer_status, monthly_charge
+  FROM ends LEFT JOIN ({EXTRACT_ROWS_SQL}) r ON r.extract_ts < as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, customer_id ORDER BY extract_ts DESC) = 1),
+long AS (
+  SELECT as_of, 'all' AS dimension, CAST(NULL AS VARCHAR) AS value, customer_status, monthly_charge FROM held
+  UNION ALL SELECT as_of, 'contract', contract, customer_status, monthly_charge FROM held
+  UNION ALL SELECT as_of, 'payment_method', payment_method, customer_status, monthly_charge FROM held
+  UNION ALL SELECT as_of, 'state', state, customer_status, monthly_charge FROM held)
+SELECT as_of, dimension, value, count(*) AS customers,
+       count(*) FILTER (WHERE customer_status = 'Stayed') AS stayed,
+       count(*) FILTER (WHERE customer_status = 'Joined') AS joined,
+       count(*) FILTER (WHERE customer_status = 'Churned') AS churned,
+       round(coalesce(sum(monthly_charge) FILTER (WHERE customer_status = 'Churned'), 0.0), 2) AS revenue_lost
+FROM long GROUP BY as_of, dimension, value
+"""
