@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlake.config import ModelParams
-from churnlake.sources import Lakehouse
+from churnlake.sources import Lakehouse, fs
 
 RUN_SCHEMA = T.StructType(
     [
@@ -43,6 +43,19 @@ def model_path(lake: Lakehouse, run_id: str) -> str:
     return f"{lake.root}/models/churn_model/{run_id}"
 
 
+def keep_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Save a model under ``folder`` and, once it is complete, note it there as ready."""
+    path = save_model(model, f"{folder}/{new_run_id()}")
+    spark.createDataFrame([(path,)], "model string").write.mode("append").parquet(f"{folder}/ready")
+
+
+def kept_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """A complete model under ``folder``, always the same one; None without any."""
+    if not fs.exists(spark, f"{folder}/ready/_SUCCESS"):
+        return None
+    return load_model(spark.read.parquet(f"{folder}/ready").agg(F.min("model")).first()[0])
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 

@@ -2,8 +2,8 @@
 
 ``churn_model_train_score`` fits on the training rows (a hash split of the
 customer id, so it does not move with partitioning), scores the held-out
-rows and replaces ``gold_churns_predictions``. The other reports read the
-fitted model or the stored predictions.
+rows and replaces ``gold_churns_predictions``. The other reports share one
+model for each delivery: the first of them trains and stores it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.config import CHURNED, DEFAULT, EXTRACT_TS, KEY, STATUS
-from churnlake.model import evaluate, registry, tuning
+from churnlake.model import evaluate, importance, registry, tuning
 from churnlake.model.features import (
     add_label,
     add_split,
@@ -22,7 +22,7 @@ from churnlake.model.features import (
 )
 from churnlake.model.train import PREDICTION_COLUMNS, FittedModel, fit, score, score_test
 from churnlake.operators.history import snapshots
-from churnlake.plans.silver import clean, load_silver
+from churnlake.plans.silver import clean, delivery_id, load_silver
 from churnlake.sources import Lakehouse, read_extracts
 
 NAMES = DEFAULT.tables
@@ -60,33 +60,42 @@ def churn_model_train_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select(*PREDICTION_COLUMNS)
 
 
+def delivered_model(spark: SparkSession, source_dir: str) -> FittedModel:
+    """The churn model of the delivered extracts, trained when it is first asked for."""
+    params, silver = DEFAULT.model, load_silver(spark, source_dir)
+    folder = registry.model_path(Lakehouse.from_session(spark), f"of_{delivery_id(spark, source_dir, ['churn_extracts'], params)}")
+    model = registry.kept_model(spark, folder)
+    if model is None:
+        fitted = fit(silver, params)
+        registry.keep_model(spark, fitted.model, folder)
+        return fitted
+    return FittedModel(model, model_rows(silver, params), params)
+
+
 def churn_model_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test rows, confusion counts and accuracy of the stored predictions."""
-    _, stored = train_and_store(spark, load_silver(spark, source_dir))
-    return evaluate.confusion(stored)
+    """Test rows, confusion counts and accuracy of the churn model."""
+    return evaluate.confusion(score_test(delivered_model(spark, source_dir)))
 
 
 def risk_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scored test customers and their actual churn rate per risk band."""
-    _, stored = train_and_store(spark, load_silver(spark, source_dir))
-    return evaluate.risk_distribution(stored)
+    return evaluate.risk_distribution(score_test(delivered_model(spark, source_dir)))
 
 
 def numeric_feature_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each numeric feature's coefficient, spread and scaled impact."""
-    return evaluate.numeric_impact(fit(load_silver(spark, source_dir)))
+    return evaluate.numeric_impact(delivered_model(spark, source_dir))
 
 
 def categorical_level_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each categorical level's coefficient with its training frequency."""
-    return evaluate.level_impact(spark, fit(load_silver(spark, source_dir)))
+    return evaluate.level_impact(spark, delivered_model(spark, source_dir))
 
 
 def retention_targets(spark: SparkSession, source_dir: str, threshold: float = 0.8) -> DataFrame:
     """Customers not yet churned whose churn probability is at least ``threshold``."""
-    silver = load_silver(spark, source_dir)
-    fitted = fit(silver)
-    candidates = model_rows(silver).where(~(F.col(STATUS) == F.lit(CHURNED)) | F.col(STATUS).isNull())
+    fitted = delivered_model(spark, source_dir)
+    candidates = fitted.rows.where(~F.col(STATUS).eqNullSafe(CHURNED))
     scored = score(fitted.model, candidates)
     return scored.where(F.col("churn_probability") >= F.lit(threshold)).select(
         KEY, "churn_probability", "contract", "monthly_charge", "tenure_bucket"
@@ -135,8 +144,7 @@ def feature_vector_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean churn probability and actual churn rate of the test rows, by decile of probability."""
-    _, stored = train_and_store(spark, load_silver(spark, source_dir))
-    return evaluate.calibration(stored)
+    return evaluate.calibration(score_test(delivered_model(spark, source_dir)))
 
 
 def next_extract_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,3 +177,14 @@ def churn_model_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
     print(f"Test accuracy: {tuned.test_accuracy * 100:.2f}%" if tuned.test_accuracy is not None else "Test accuracy: no test rows")
     registry.save_model(tuned.model, registry.model_path(lake, registry.new_run_id()))
     return spark.createDataFrame(tuned.results, "penalty double, mean_auc double, selected boolean")
+
+
+def churn_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much a model of boosted trees needs each feature, and its AUC beside the regression's. The trees are saved."""
+    regression = delivered_model(spark, source_dir)
+    scores = score(regression.model, regression.test).select(F.lit("regression").alias("model"), "label", F.col("churn_probability").alias("score"))
+    rows = importance.with_noise(regression.rows)
+    trees = importance.fit_trees(rows.where(F.col("split") == "train"))
+    registry.save_model(trees, registry.model_path(Lakehouse.from_session(spark), f"trees_{registry.new_run_id()}"))
+    found = importance.feature_importance(trees, rows.where(F.col("split") == "test"))
+    return found.withColumn("regression_auc", importance.areas(scores, ["model"]).select("auc").scalar())

@@ -10,12 +10,23 @@ reports show the data as delivered.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.config import DEFAULT, EXTRACT_TS, KEY, NULL_FILLS, STATUS, YES_NO_COLUMNS
+from churnlake.config import (
+    DEFAULT,
+    EXTRACT_TS,
+    KEY,
+    NULL_FILLS,
+    STANDARD_VALUES,
+    STATUS,
+    TENURE_EDGES,
+    TENURE_LABELS,
+    YES_NO_COLUMNS,
+)
 from churnlake.functions import tenure_bucket, yes_no_flag
 from churnlake.operators.dedupe import latest_per_key
 from churnlake.operators.history import record_versions, snapshots
@@ -23,6 +34,9 @@ from churnlake.operators.standardise import standardise
 from churnlake.sources import Lakehouse, fs, read_extracts, read_state_zones
 from churnlake.sources.extracts import table_path
 
+#: Raise it when cleaning changes in a way that its settings do not show, so that stored silver is built anew.
+CLEANING = 1
+
 
 def current_rows(extracts: DataFrame) -> DataFrame:
     """The winning raw row per non-null customer id (latest extract, then greatest row)."""
@@ -52,20 +66,39 @@ def silver_df(extracts: DataFrame) -> DataFrame:
     return clean(current_rows(extracts))
 
 
+def delivery_id(spark: SparkSession, source_dir: str, tables: Sequence[str], *rules) -> str:
+    """A name for what is built from delivered ``tables`` by ``rules``: another one once either has changed."""
+    files = [fs.list_files(spark, table_path(source_dir, t)) for t in tables]
+    return hashlib.sha256(repr((files, CLEANING, NULL_FILLS, YES_NO_COLUMNS, TENURE_EDGES, TENURE_LABELS, rules)).encode()).hexdigest()[:24]
+
+
+def built_once(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Silver table ``name``; ``build`` makes it when it is first asked for."""
+    lake = Lakehouse.from_session(spark)
+    if lake.newest(DEFAULT.tables.silver_db, name) is None:
+        return lake.replace(build(), DEFAULT.tables.silver_db, name)
+    return lake.table(DEFAULT.tables.silver_db, name)
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored silver of the delivered extracts under ``source_dir``.
 
     It is built when first asked for, and again once the names, sizes or times
-    of the delivered files differ from those it was built from, so reports read
-    only the columns they need from it.
+    of the delivered files or the rules of cleaning differ from those it was built
+    by, so reports read only the columns they need from it.
     """
-    files = fs.list_files(spark, table_path(source_dir, "churn_extracts"))
-    delivered = hashlib.sha256(repr(files).encode()).hexdigest()[:24]
-    lake = Lakehouse.from_session(spark)
-    built = f"{DEFAULT.tables.silver}_of_{delivered}"
-    if lake.newest(DEFAULT.tables.silver_db, built) is None:
-        return lake.replace(silver_df(read_extracts(spark, source_dir)), DEFAULT.tables.silver_db, built)
-    return lake.table(DEFAULT.tables.silver_db, built)
+    delivered = delivery_id(spark, source_dir, ["churn_extracts"])
+    return built_once(spark, f"{DEFAULT.tables.silver}_of_{delivered}", lambda: silver_df(read_extracts(spark, source_dir)))
+
+
+def standard_silver_df(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_df(standardise(read_extracts(spark, source_dir), read_state_zones(spark, source_dir)))
+
+
+def load_standard_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored silver in standard spelling, built as ``load_silver`` builds silver."""
+    delivered = delivery_id(spark, source_dir, ["churn_extracts", "state_zones"], STANDARD_VALUES)
+    return built_once(spark, f"{DEFAULT.tables.standardised}_of_{delivered}", lambda: standard_silver_df(spark, source_dir))
 
 
 def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,8 +111,7 @@ def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_standardise(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver of rows whose ids and categories were first brought to one spelling; stored beside silver."""
     lake = Lakehouse.from_session(spark)
-    rows = standardise(read_extracts(spark, source_dir), read_state_zones(spark, source_dir))
-    return lake.replace(silver_df(rows), DEFAULT.tables.silver_db, DEFAULT.tables.standardised)
+    return lake.replace(standard_silver_df(spark, source_dir), DEFAULT.tables.silver_db, DEFAULT.tables.standardised)
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,16 +90,22 @@ class Lakehouse:
     def append(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Append ``df``'s rows to ``db.name``, creating the table if needed."""
         self.ensure_layers()
-        df.write.mode("append").parquet(self.newest(db, name) or self.path(db, name))
-        return self.table(db, name)
+        location = self.newest(db, name) or self.path(db, name)
+        df.write.mode("append").parquet(location)
+        self._point(db, name, location)
+        return self.spark.read.parquet(location)
 
     def table(self, db: str, name: str) -> DataFrame:
-        """The newest complete version of the stored table."""
-        self.ensure_layers()
+        """The newest complete version of the stored table.
+
+        Its name is made known to a session that lacks it, and otherwise left alone.
+        """
         location = self.newest(db, name)
         if location is None:
             raise ValueError(f"no table {db}.{name} under {self.root}")
-        self._point(db, name, location)
+        if not self.spark.catalog.tableExists(f"{db}.{name}"):
+            self.ensure_layers()
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(db, name)} USING parquet LOCATION '{location}'")
         return self.spark.read.parquet(location)
 
     def newest(self, db: str, name: str) -> str | None:
@@ -112,6 +118,17 @@ class Lakehouse:
         return path if fs.exists(self.spark, f"{path}/_SUCCESS") else None
 
     def _point(self, db: str, name: str, location: str) -> None:
-        """Let the catalog's name stand for ``location``; the files of its old one stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(db, name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(db, name)} USING parquet LOCATION '{location}'")
+        """Let the catalog's name stand for ``location``; the files of its old one stay.
+
+        While the columns stay the same, whoever opens the table by name meanwhile
+        finds the old or the new version, never none.
+        """
+        table = self.qualified(db, name)
+        columns = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
+        if self.spark.catalog.tableExists(f"{db}.{name}"):
+            if columns(self.spark.table(table)) == columns(self.spark.read.parquet(location)):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                self.spark.sql(f"REFRESH TABLE {table}")
+                return
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")

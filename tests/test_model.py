@@ -10,9 +10,10 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from churnlake.model import evaluate, registry
+from churnlake.model import evaluate, importance, registry
 from churnlake.model.features import category_index, feature_layout, model_rows
 from churnlake.model.train import fit, score, score_test
+from churnlake.plans import model as reports
 from churnlake.plans.silver import load_silver
 
 
@@ -95,3 +96,44 @@ def test_one_class_training_raises(spark, fitted):
     silver, _ = fitted
     with pytest.raises(ValueError):
         fit(silver.where(F.col("customer_status") != "Churned"))
+
+
+def test_reports_share_one_model(spark, data_dir, monkeypatch):
+    src = os.path.join(data_dir, "odd")
+    first = reports.churn_model_accuracy(spark, src).first()
+    monkeypatch.setattr(reports, "fit", lambda *_: pytest.fail("trained again"))
+    assert reports.churn_model_accuracy(spark, src).first() == first
+    levels = reports.categorical_level_impact(spark, src).collect()
+    model = reports.delivered_model(spark, src)
+    slots = {(f, v): float(model.regression.coefficients[5 + sum(map(len, model.indexer.labelsArray[:i])) + j])
+             for i, f in enumerate(model.params.categorical) for j, v in enumerate(model.indexer.labelsArray[i])}
+    assert {(r.feature, r.value): r.coefficient for r in levels} == slots
+    counts = {f: dict(map(tuple, model.train.groupBy(f).count().collect())) for f in model.params.categorical}
+    assert all(r["rows"] == counts[r.feature][r.value] for r in levels)
+    for report in (reports.risk_band_distribution, reports.numeric_feature_impact, reports.retention_targets, reports.model_calibration_by_decile):
+        report(spark, src).count()
+
+
+def test_area_equals_brute_force(spark):
+    rows = [(g, int(l), float(s)) for g in "ab" for l, s in np.random.default_rng(ord(g)).integers(0, (2, 9), (60, 2))] + [("c", 1, 0.5)]
+    got = {r.g: r.auc for r in importance.areas(spark.createDataFrame(rows, "g string, label int, score double"), ["g"]).collect()}
+    for g in "ab":
+        pairs = [(x > y) + (x == y) / 2 for a, l, x in rows for b, m, y in rows if a == b == g and l > m]
+        assert got[g] == pytest.approx(np.mean(pairs))
+    assert got["c"] is None
+
+
+def test_shuffling_moves_one_feature_only(spark):
+    rows = spark.range(500).selectExpr("string(id) as customer_id", "int(id % 2) as label", "id as x", "if(id % 3 = 0, null, id) as y")
+    copies = importance.shuffled(rows, ["x", "y"], trials=2, blocks=3).persist()
+    assert copies.count() == 5 * 500
+    values = lambda feature, trial, c: [r[0] for r in copies.where((F.col("feature") == feature) & (F.col("trial") == trial)).orderBy("label", F.length("customer_id"), "customer_id").select(c).collect()]
+    assert values("x", 0, "y") == values("", 0, "y") and values("y", 1, "x") == values("", 0, "x")
+    moved = values("y", 1, "y")
+    assert sorted(map(str, moved)) == sorted(map(str, values("", 0, "y"))) and moved != values("y", 0, "y") != values("", 0, "y")
+
+
+def test_noise_is_not_important(spark, data_dir):
+    found = {r.feature: r for r in reports.churn_feature_importance(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert len(found) == 16 and abs(found["noise"].importance) < 0.01 < found["contract"].importance
+    assert found["age"].model_auc > found["age"].regression_auc - 0.02 > 0.6

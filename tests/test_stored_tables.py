@@ -43,6 +43,29 @@ def test_results_outlive_later_replacements(spark, folder):
     assert Lakehouse(spark, folder).table("silver", "kept_readable").count() == 5
 
 
+def test_reading_leaves_an_existing_name_alone(spark, folder):
+    Lakehouse(spark, f"{folder}/a").replace(spark.range(3), "silver", "read_only")
+    other = Lakehouse(spark, f"{folder}/b")
+    spark.range(4).write.parquet(f"{other.path('silver', 'read_only')}/version-1")
+    assert other.table("silver", "read_only").count() == 4
+    assert spark.table("silver.read_only").count() == 3
+
+
+def test_a_name_never_goes_missing_while_columns_stay(spark, folder, monkeypatch):
+    lake, asked = Lakehouse(spark, folder), []
+    lake.replace(spark.range(3), "silver", "always_there")
+    run = spark.sql
+    monkeypatch.setattr(spark, "sql", lambda query, **more: asked.append(query) or run(query, **more))
+    lake.replace(spark.range(5), "silver", "always_there")
+    assert not any(q.startswith("DROP") for q in asked)
+    monkeypatch.undo()
+    assert spark.table("silver.always_there").count() == 5
+    lake.append(spark.range(2), "silver", "always_there")
+    assert spark.table("silver.always_there").count() == 7
+    lake.replace(spark.sql("SELECT 'x' AS name"), "silver", "always_there")
+    assert spark.table("silver.always_there").collect() == [("x",)]
+
+
 def test_merged_schema_keeps_old_columns_as_nulls(spark, folder):
     lake = Lakehouse(spark, folder)
     lake.replace(spark.sql("SELECT 1 AS a, 'x' AS b"), "gold", "merged")
