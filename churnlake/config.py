@@ -234,6 +234,7 @@ class TableNames:
     load_log: str = "bronze_load_log"
     csv_customers: str = "bronze_csv_customers"
     csv_quarantine: str = "csv_line_quarantine"
+    file_quarantine: str = "csv_file_quarantine"
     standardised: str = "silver_churns_standardised"
     silver_builds: str = "silver_builds"
     customer_history: str = "customer_history"

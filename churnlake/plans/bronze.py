@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnlake.config import DEFAULT, EXTRACT_SCHEMA
 from churnlake.sources import Lakehouse, read_extracts
 from churnlake.sources.csv import read_csv
-from churnlake.sources.csv_lines import parse_lines
+from churnlake.sources.csv_lines import file_lines, parse_lines
 from churnlake.sources.extracts import table_path
 
 NAMES = DEFAULT.tables
@@ -31,15 +31,21 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_from_csv(spark: SparkSession, csv_path: str, typed: bool = True) -> DataFrame:
-    """Load a delivered CSV extract into ``bronze_customer_churn``.
+    """Load delivered CSV extracts, a file or a folder, into ``bronze_customer_churn``.
 
-    ``typed`` casts the columns by name to the declared extract types;
-    otherwise Spark infers them from the file.
+    ``typed`` reads the columns by name as the declared extract types. Lines that do
+    not fit their header, or with a cell that is not of its type, go to a quarantine
+    table and never stop the load. Otherwise Spark infers the types, and a column
+    with one such cell becomes text.
     """
     lake = Lakehouse.from_session(spark)
-    lake.ensure_layers()
-    rows = read_csv(spark, csv_path, EXTRACT_SCHEMA if typed else None)
-    return lake.replace(rows.toDF(*[c.lower() for c in rows.columns]), NAMES.bronze_db, NAMES.bronze)
+    if not typed:
+        rows = read_csv(spark, csv_path)
+        return lake.replace(rows.toDF(*[c.lower() for c in rows.columns]), NAMES.bronze_db, NAMES.bronze)
+    parsed = parse_lines(file_lines(spark, csv_path), EXTRACT_SCHEMA.fields)
+    bad = parsed.where("reason is not null").select("file_name", "line", "reason", "bad_numbers")
+    lake.replace(bad, NAMES.bronze_db, NAMES.file_quarantine)
+    return lake.replace(parsed.where("reason is null").select("customer.*"), NAMES.bronze_db, NAMES.bronze)
 
 
 def bronze_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

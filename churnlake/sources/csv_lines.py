@@ -7,7 +7,9 @@ files of several export versions load together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,31 +33,41 @@ def plain(cell: Column) -> Column:
     return F.nullif(F.when(cell.startswith('"'), quoted).otherwise(cell), F.lit(""))
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per file: the number of its columns, and the place of each customer column (-1 if it has none)."""
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files, as ``parse_lines`` takes them; only headers have a number. Empty lines are left out."""
+    place = [F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_id")]
+    start = spark.read.text(path).where("_metadata.file_block_start = 0").select("value", *place)
+    first = start.groupBy("file_name").agg(F.min_by("value", "line_id").alias("line"), F.lit(1).alias("line_no"))
+    # Spark's CSV reader passes over the header of each file; a separator that no text holds leaves lines whole.
+    whole = spark.read.schema("line string").option("header", "true").option("quote", "").option("sep", "\x01\x02\x01")
+    return whole.csv(path).select("line", *place).unionByName(first, allowMissingColumns=True)
+
+
+def headers(lines: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """Per file: the number of its columns, and the place of each of ``fields`` (-1 if it has none)."""
     first = lines.where("line_no = 1").groupBy("file_name").agg(F.min("line").alias("header"))
     names = first.withColumn("names", F.transform(raw_cells("header"), lambda c: F.lower(plain(c))))
-    places = [(F.coalesce(F.array_position("names", f.name), F.lit(0)) - 1).cast("int").alias(f.name) for f in CUSTOMER_FIELDS]
+    places = [(F.coalesce(F.array_position("names", f.name), F.lit(0)) - 1).cast("int").alias(f.name) for f in fields]
     return names.select("file_name", F.size("names").alias("width"), F.struct(*places).alias("places"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[T.StructField] = CUSTOMER_FIELDS) -> DataFrame:
     """Every line after its file's header: line_id, file_name, line_no, line, reason, bad_numbers, customer.
 
     ``reason`` is null for good lines, whose typed columns are in ``customer``.
-    ``bad_numbers`` lists column and text of each cell that is not the number it
-    should be. Customer columns that a header lacks are null, others are ignored.
+    ``bad_numbers`` lists column and text of each cell that is not the number or time
+    it should be. Those of ``fields`` that a header lacks are null, other columns are ignored.
     """
-    split = lines.where("line_no > 1").withColumn("raw", raw_cells("line")).join(headers(lines), "file_name", "left")
+    split = lines.where("not line_no <=> 1").withColumn("raw", raw_cells("line")).join(headers(lines, fields), "file_name", "left")
     cells = split.withColumn("cells", F.transform("raw", plain))
-    texts = cells.withColumn("texts", F.struct(*[F.get("cells", F.col(f"places.{f.name}")).alias(f.name) for f in CUSTOMER_FIELDS]))
+    texts = cells.withColumn("texts", F.struct(*[F.get("cells", F.col(f"places.{f.name}")).alias(f.name) for f in fields]))
     values, bad = [], []
-    for f in CUSTOMER_FIELDS:
+    for f in fields:
         text = F.col(f"texts.{f.name}")
         value = text.try_cast(f.dataType)
         values.append(value.alias(f.name))
-        if f.dataType in NUMBERS:
-            wrong = text.isNotNull() & (~text.rlike(NUMBERS[f.dataType]) | value.isNull())
+        if f.dataType != T.StringType():
+            wrong = text.isNotNull() & (~text.rlike(NUMBERS.get(f.dataType, "")) | value.isNull())
             bad.append(F.when(wrong, F.struct(F.lit(f.name).alias("column"), text.alias("text"))))
     checked = texts.withColumns({"bad_numbers": F.array_compact(F.array(*bad)), "customer": F.struct(*values)})
     reason = (

@@ -51,3 +51,23 @@ def test_schema_casts_by_name(spark):
 def test_csv_to_bronze(spark):
     stored = bronze_from_csv(spark, write_csv())
     assert stored.count() == 2 and stored.columns == COLUMNS
+
+
+def test_bad_cells_go_to_quarantine_and_never_stop_the_load(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    # Made-up deliveries of two versions: other order and case, one column more, one with Windows line ends.
+    first = ["Customer_ID,AGE,extract_ts,city", 'A1,41,2025-01-01 00:00:00,"Old, ""Town"""', "A2,n/a,2025-01-01 00:00:00,x", "A3,4", "", "A4,,yesterday,x"]
+    second = ["city,batch,monthly_charge,customer_id", "  y ,7,20.50,B1", "y,7,$20,B2", 'y",7,2,B3', "Ünï,7,-1,B4"]
+    for name, lines, end in (("a.csv", first, "\n"), ("b.csv", second, "\r\n")):
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(end.join(lines) + end)
+    stored = bronze_from_csv(spark, folder)
+    assert stored.columns == COLUMNS
+    rows = {r.customer_id: (r.age, r.city, r.monthly_charge) for r in stored.collect()}
+    assert rows == {"A1": (41, 'Old, "Town"', None), "B1": (None, "  y ", 20.5), "B4": (None, "Ünï", -1.0)}
+    bad = {r.line: (r.reason, [tuple(b) for b in r.bad_numbers]) for r in spark.table("bronze.csv_file_quarantine").collect()}
+    assert bad == {
+        "A2,n/a,2025-01-01 00:00:00,x": ("bad number", [("age", "n/a")]), "A3,4": ("too few cells", []),
+        "A4,,yesterday,x": ("bad number", [("extract_ts", "yesterday")]),
+        "y,7,$20,B2": ("bad number", [("monthly_charge", "$20")]), 'y",7,2,B3': ("broken quoting", []),
+    }
