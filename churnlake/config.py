@@ -238,6 +238,7 @@ class TableNames:
     standardised: str = "silver_churns_standardised"
     silver_builds: str = "silver_builds"
     customer_history: str = "customer_history"
+    customer_master: str = "customer_master"
     next_extract_scores: str = "gold_next_extract_scores"
     month_history: str = "gold_month_history"
     survival_curves: str = "gold_survival_curves"

@@ -8,11 +8,13 @@ model for each delivery: the first of them trains and stores it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.config import CHURNED, DEFAULT, EXTRACT_TS, KEY, STATUS
-from churnlake.model import evaluate, importance, registry, tuning
+from churnlake.model import drift, evaluate, importance, registry, tuning
 from churnlake.model.features import (
     add_label,
     add_split,
@@ -188,3 +190,11 @@ def churn_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     registry.save_model(trees, registry.model_path(Lakehouse.from_session(spark), f"trees_{registry.new_run_id()}"))
     found = importance.feature_importance(trees, rows.where(F.col("split") == "test"))
     return found.withColumn("regression_auc", importance.areas(scores, ["model"]).select("auc").scalar())
+
+
+def model_drift_report(
+    spark: SparkSession, source_dir: str,
+    first: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc), since: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Per month from ``since`` on and model feature, how far its customers differ from those of the year before."""
+    return drift.drift(clean(snapshots(read_extracts(spark, source_dir))), since, first)

@@ -30,8 +30,10 @@ from churnlake.config import (
 from churnlake.functions import tenure_bucket, yes_no_flag
 from churnlake.operators.dedupe import latest_per_key
 from churnlake.operators.history import record_versions, snapshots
+from churnlake.operators.master import as_extracts, with_newest_status
 from churnlake.operators.standardise import standardise
-from churnlake.sources import Lakehouse, fs, read_extracts, read_state_zones
+from churnlake.plans.bronze import bronze_csv_ingest
+from churnlake.sources import Lakehouse, fs, read_extracts, read_state_zones, read_status_events
 from churnlake.sources.extracts import table_path
 
 #: Raise it when cleaning changes in a way that its settings do not show, so that stored silver is built anew.
@@ -136,3 +138,15 @@ def silver_build_versions(
     late_reader = lake.table(*table)
     seen = lambda rows, build: rows.select(F.lit(build).alias("build"), KEY, EXTRACT_TS, STATUS, "monthly_charge")
     return seen(early_reader, 1).union(seen(late_reader, 2))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all customers of the CSV exports and the extracts, each with the newest status that the feed knows.
+
+    Bad lines of the exports go to quarantine.
+    """
+    exported = as_extracts(bronze_csv_ingest(spark, source_dir))
+    rows = read_extracts(spark, source_dir).select(*exported.columns).unionByName(exported)
+    customers = silver_df(standardise(rows, read_state_zones(spark, source_dir)))
+    current = with_newest_status(customers, read_status_events(spark, source_dir))
+    return Lakehouse.from_session(spark).replace(current, DEFAULT.tables.silver_db, DEFAULT.tables.customer_master)

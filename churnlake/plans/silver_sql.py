@@ -10,7 +10,7 @@ _TIE_ORDER = ", ".join(
 )
 
 
-def _clean(c: str) -> str:
+def clean_sql(c: str) -> str:
     if c in YES_NO_COLUMNS:
         return f"CAST(CASE WHEN {c} = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS {c}"
     if c in NULL_FILLS:
@@ -35,7 +35,7 @@ EXTRACT_ROWS_SQL = (
     f"SELECT * FROM churn_extracts WHERE customer_id IS NOT NULL "
     f"QUALIFY row_number() OVER (PARTITION BY customer_id, extract_ts ORDER BY {_TIE_ORDER}) = 1"
 )
-SILVER_SQL = f"SELECT {', '.join(_clean(c) for c in _COLUMNS)}, {_BUCKET} FROM ({CURRENT_ROWS_SQL})"
+SILVER_SQL = f"SELECT {', '.join(clean_sql(c) for c in _COLUMNS)}, {_BUCKET} FROM ({CURRENT_ROWS_SQL})"
 
 SILVER_BUILD_SQL = SILVER_SQL
 
