@@ -9,7 +9,6 @@ batches of texts are scored by two matrix products.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ LENGTHS = (2, 3, 4)
 #: n-grams are hashed to so many places.
 PLACES = 1 << 13
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(text: str) -> np.ndarray:
@@ -47,9 +45,12 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and score (0 to 1) of each text; ``und`` and 0 without any letter."""
+        """Language and score (0 to 1) of each text; ``und`` and 0 without any letter.
+
+        Of languages that are equally likely, the first in the alphabet is taken.
+        """
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         for at in range(0, len(known), 256):
             part = known[at : at + 256]
             kernel = np.stack([presence(texts[i]) for i in part]) @ self.landmarks.T
@@ -62,10 +63,11 @@ class LanguageModel:
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 96, ridge: float = 1e-2) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regression; every k-th text is a landmark."""
+    """Fit one-versus-rest kernel ridge regression; the first texts of each language, equally many, are landmarks."""
     names = sorted(set(languages))
     x = np.stack([presence(t) for t in texts])
-    marks = x[:: max(1, len(texts) // landmarks)]
+    each = max(1, landmarks // len(names))
+    marks = x[[i for name in names for i in [i for i, l in enumerate(languages) if l == name][:each]]]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     root = vectors[:, keep] / np.sqrt(values[keep])

@@ -14,28 +14,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNDER = r"(licensed|released|distributed|available) under (the |a |an )?(terms of (the |a )?)?"
+#: "Not licensed under ..." states no licence.
+UNDER = (
+    r"(?<!not )(?<!not be )(?<!not yet )(?<!never )(?<!no longer )"
+    r"(licensed|released|distributed|available) under (the |a |an )?(terms of (the |a )?)?"
+)
+#: A licence's name as the title of its text.
+TITLE = r"^(the )?{}(?= copyright\b| version\b|$)"
+GPL = r"(gnu )?(general public license|gpl)"
 GRANT = r"under the terms of the gnu {} general public license as published by the free software foundation either version {}"
 CC = UNDER + r"(cc|creative commons) "
 NC, ND, SA = r"(nc|non ?commercial)", r"(nd|no ?deriv(ative)?s?( works)?)", r"(sa|share ?alike)"
 
 #: Known sentences, lower-case and without punctuation, as patterns to be found whole.
 SENTENCES = {
-    "apache-2-named": r"(licensed|released|distributed|available) under (the )?(terms of the )?apache license (version )?2( 0)?",
+    "apache-2-named": UNDER + r"apache (software )?(license )?(version |v )?v?2",
+    "apache-2-title": TITLE.format("apache license( version)? 2 0( january 2004)?"),
     "apache-compliance": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
-    "mit-named": r"(licensed|released|distributed|available) under (the )?(terms of the )?mit license",
+    "mit-named": UNDER + r"(mit|expat) licen[cs]e",
+    "mit-title": TITLE.format("mit license( mit)?"),
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": r"(the|this) software is provided (by the [a-z ]+ )?as is",
-    "gpl-3-named": r"(licensed|released|distributed|available) under (the )?(terms of the )?gnu general public license (version |v)3",
-    "gpl-2-named": r"(licensed|released|distributed|available) under (the )?(terms of the )?gnu general public license (version |v)2",
+    "gpl-3-named": UNDER + GPL + r" ?(version |v )?v?3",
+    "gpl-3-title": TITLE.format("gnu general public license version 3( 29 june 2007)?"),
+    "gpl-2-named": UNDER + GPL + r" ?(version |v )?v?2",
+    "gpl-2-title": TITLE.format("gnu general public license version 2( june 1991)?"),
+    "gpl-named": UNDER + GPL + r"\b(?! ?(version |v )?v?[23])",
     "gpl-grant-3": r"under the terms of the gnu general public license as published by the free software foundation either version 3",
     "gpl-grant-2": r"under the terms of the gnu general public license as published by the free software foundation either version 2",
     "gpl-no-warranty": r"this program is distributed in the hope that it will be useful but without any warranty",
     "gpl-copy": r"you should have received a copy of the gnu general public license",
-    "bsd-named": r"(licensed|released|distributed|available) under (the|a) (terms of the )?bsd( style)? license",
+    "bsd-3-named": UNDER + r"((new|revised|modified) bsd|bsd 3 clause|3 clause bsd)",
+    "bsd-2-named": UNDER + r"((simplified|free) ?bsd|bsd 2 clause|2 clause bsd)",
+    "bsd-named": UNDER + r"bsd( style)? licen[cs]e",
+    "bsd-3-title": TITLE.format("(bsd 3 clause|3 clause bsd) license"),
+    "bsd-2-title": TITLE.format("(bsd 2 clause|2 clause bsd) license"),
     "bsd-intro": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -87,8 +103,13 @@ RULES = (
     ("Apache-2.0", ("apache-2-named",)),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-named",)),
+    ("MIT", ("mit-title",)),
+    ("Apache-2.0", ("apache-2-title",)),
     ("GPL-3.0", ("gpl-3-named",)),
     ("GPL-2.0", ("gpl-2-named",)),
+    ("GPL-3.0", ("gpl-3-title",)),
+    ("GPL-2.0", ("gpl-2-title",)),
+    ("GPL", ("gpl-named",)),
     ("LGPL-3.0", ("lgpl-3-named",)),
     ("LGPL-2.1", ("lgpl-2.1-named",)),
     ("LGPL", ("lgpl-named",)),
@@ -103,6 +124,10 @@ RULES = (
     ("EPL-2.0", ("epl-2-named",)),
     ("EPL-1.0", ("epl-1-named",)),
     ("EPL", ("epl-named",)),
+    ("BSD-3-Clause", ("bsd-3-named",)),
+    ("BSD-2-Clause", ("bsd-2-named",)),
+    ("BSD-3-Clause", ("bsd-3-title",)),
+    ("BSD-2-Clause", ("bsd-2-title",)),
     ("BSD", ("bsd-named",)),
     ("CC-BY-NC-ND", ("cc-by-nc-nd",)),
     ("CC-BY-NC-SA", ("cc-by-nc-sa",)),
@@ -115,7 +140,7 @@ RULES = (
 )
 
 #: Every known sentence has one of these parts; texts and sentences without any are passed over.
-SIGNS = ("licen", "permission", "redistribution", "warrant", "as is", "rights reserved", "public domain", "cc0", "endorse")
+SIGNS = ("licen", "permission", "redistribution", "warrant", "as is", "rights reserved", "public domain", "cc0", "endorse", "gpl", "apache", "bsd")
 KNOWN = [(name, re.compile(rf"\b(?:{pattern})")) for name, pattern in SENTENCES.items()]
 #: Sentence ends; those in "v. 2" and "; either version 2" are none.
 END = re.compile(r"(?<!\bv)[.;:!?]+\s++(?!\W*either\W+version)|\n\s*\n")

@@ -18,6 +18,12 @@ SHINGLE = 5
 ONE_IN = 4
 
 
+def kept(hashes: Column | str, one_in: int) -> Column:
+    """The hashes below the fraction, sorted and distinct, or else the lowest one."""
+    below = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < -(1 << 63) + (1 << 64) // one_in)))
+    return F.when(F.size(below) > 0, below).otherwise(F.slice(F.sort_array(hashes), 1, 1))
+
+
 def with_sketch(df: DataFrame, text: str, name: str, shingle: int = SHINGLE, one_in: int = ONE_IN) -> DataFrame:
     """Add ``name``: the kept shingle hashes of column ``text``, a sorted array of distinct longs.
 
@@ -32,9 +38,7 @@ def with_sketch(df: DataFrame, text: str, name: str, shingle: int = SHINGLE, one
     starts = F.greatest(F.size(name) - shingle, F.lit(0))
     hashes = F.transform(name, lambda h, i: F.when(i <= starts, F.xxhash64(h, *following(i))))
     df = df.withColumn(name, F.filter(hashes, lambda h: h.isNotNull()))
-    below = -(1 << 63) + (1 << 64) // one_in
-    kept = F.sort_array(F.array_distinct(F.filter(name, lambda h: h < below)))
-    return df.withColumn(name, F.when(F.size(kept) > 0, kept).otherwise(F.slice(F.sort_array(name), 1, 1)))
+    return df.withColumn(name, kept(name, one_in))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -48,9 +52,9 @@ def containment(part: str, whole: str) -> Column:
     return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
 
 
-def merged(sketches: Column | str) -> Column:
-    """The sketch of several texts together, from an array of their sketches."""
-    return F.sort_array(F.array_distinct(F.flatten(sketches)))
+def merged(sketches: Column | str, one_in: int = ONE_IN) -> Column:
+    """The sketch of several texts together, from an array of their sketches: the one that all their shingles would have."""
+    return kept(F.flatten(sketches), one_in)
 
 
 def as_text(sketch: str) -> Column:
@@ -84,7 +88,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     the first. The last floor(n/2) of a text's n code points are replaced by the
     next text's first as many, or by all it has. ``near_edited`` and
     ``near_next`` compare the document's fingerprint with those of the edited and
-    the next text. Null texts count as empty. Rows equal in doc_id and text are
+    the next text, ``held_by_edited`` is the share of it that the edited text holds. Null texts count as empty. Rows equal in doc_id and text are
     one document in this order, and each gives a row; other rows of one doc_id
     are ordered by a hash. A single document is its own next.
     """
@@ -109,6 +113,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         as_text("edited_sketch").alias("edited_fingerprint"),
         likeness("sketch", "edited_sketch").alias("near_edited"),
         likeness("sketch", "next_sketch").alias("near_next"),
+        containment("sketch", "edited_sketch").alias("held_by_edited"),
     )
     rows = keys.select("doc_id", "key", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
     return rows.join(result, "key").drop("key", "copy")

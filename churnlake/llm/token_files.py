@@ -147,6 +147,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(partition, number, file_tokens, doc_id, place, n_tokens, ids) of every document in the files.
 
+    Documents are found by select on the files' boundaries, which are never unpacked.
     ``partition`` and ``number`` order the files, ``file_tokens`` counts the ids
     in the document's file and ``place`` those before it there.
     """
@@ -157,15 +158,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 if not len(data.as_buffer()):
                     continue
                 f = TokenFile(data.as_buffer())
-                ends = f.ends.all()
-                starts = np.r_[0, ends[:-1]]
-                for a in range(0, len(ends), 1000):
-                    span = slice(a, a + 1000)
-                    names = pa.array(f.doc_ids[span], mask=np.arange(len(ends))[span] < f.nulls)
-                    ids = [f.ids[x:y].astype("<u4").tobytes() for x, y in zip(starts[span], ends[span])]
+                for a in range(0, f.ends.n, 1000):
+                    part = np.arange(a, min(a + 1000, f.ends.n))
+                    ends = np.array([f.ends[a - 1] if a else 0, *map(f.ends.__getitem__, part.tolist())])
+                    names = pa.array(f.doc_ids[part], mask=part < f.nulls)
+                    ids = [f.ids[x:y].astype("<u4").tobytes() for x, y in zip(ends[:-1], ends[1:])]
                     same = lambda v: pa.array(np.full(len(ids), v, np.int64))
                     yield pa.record_batch(
-                        [same(f.partition), same(f.number), same(f.tokens), names, pa.array(starts[span]), pa.array((ends - starts)[span]), pa.array(ids, pa.binary())],
+                        [same(f.partition), same(f.number), same(f.tokens), names, pa.array(ends[:-1]), pa.array(np.diff(ends)), pa.array(ids, pa.binary())],
                         ["partition", "number", "file_tokens", "doc_id", "place", "n_tokens", "ids"],
                     )
 

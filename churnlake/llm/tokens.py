@@ -21,6 +21,10 @@ PUNCTUATION = re.compile(r"(?<=[^\W\d_])(?=[!\"),.:;?|])")
 DISPUTED = re.compile("[\x1c-\x1f᠎]")
 
 
+#: Bytes that a remembered word takes beside its letters.
+ENTRY = 200
+
+
 class TokenEncoder:
     """Encodes texts with the tokenizer described by ``definition`` (its JSON text)."""
 
@@ -30,14 +34,16 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
+        self.remembered, self.held = remembered, 0
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [[t] if DISPUTED.search(t) else WORDS.findall(t) for t in texts]
-        if len(self.known) > self.remembered:
+        if self.held > self.remembered:
             self.known.clear()
+            self.held = 0
+        before = len(self.known)
         parts = {w: PUNCTUATION.split(w, 1) for w in set(chain.from_iterable(words)).difference(self.known)}
         new = list(set(chain.from_iterable(parts.values())).difference(self.known))
         for i in range(0, len(new), 10_000):
@@ -46,13 +52,15 @@ class TokenEncoder:
             self.known.update(zip(part, [array("I", e.ids).tobytes() for e in found]))
         for word, of in parts.items():
             self.known[word] = b"".join(map(self.known.__getitem__, of))
+            self.held += len(word)
+        self.held += ENTRY * (len(self.known) - before)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str, remembered: int = 1_200_000) -> TokenEncoder:
+def encoder(definition: str, remembered: int = 160 << 20) -> TokenEncoder:
     """One encoder per worker and tokenizer, so words stay known from task to task.
 
-    It forgets all words once it knows more than ``remembered``, about 200 bytes each.
+    It forgets all words once they take more than about ``remembered`` bytes.
     """
     return TokenEncoder(definition, remembered)
