@@ -34,12 +34,15 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Some tokenizers drop white space; their words are the same whatever stands before them.
+        blank, none = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" a \n a ", "a a"))
+        self.split = str.split if blank == none else WORDS.findall
         self.remembered, self.held = remembered, 0
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [[t] if DISPUTED.search(t) else WORDS.findall(t) for t in texts]
+        words = [[t] if DISPUTED.search(t) else self.split(t) for t in texts]
         if self.held > self.remembered:
             self.known.clear()
             self.held = 0
