@@ -56,6 +56,14 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark):
     assert len(rows) == 200 and rows[7] == (9, "new") and rows[3] == (5, "old")
 
 
+def test_a_table_keeps_its_number_of_buckets(spark):
+    root = fresh()
+    BucketedTable(spark, root, ["k"], buckets=3).merge(spark.range(30).withColumnRenamed("id", "k"), 0)
+    again = BucketedTable(spark, root, ["k"])
+    again.merge(spark.range(40).withColumnRenamed("id", "k"), 1)
+    assert len(files_of(again)) == 3 and again.read().count() == 40
+
+
 def test_incoming_rows_can_replace_stored_ones(spark):
     table = BucketedTable(spark, fresh(), ["k"], first=[INCOMING], buckets=2)
     for batch, rows in enumerate([[(1, 9), (None, 4)], [], [(1, 2), (None, 3)]]):
