@@ -39,15 +39,17 @@ def first_deliveries(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     seen = batch.select(SOURCE_FILE, DELIVERY, F.lit(1).alias("_new")).unionByName(known)
     first = seen.groupBy(F.col(SOURCE_FILE).alias("_file")).agg(F.min(F.struct("_new", DELIVERY))[DELIVERY].alias("_first"))
     of_file = F.col(SOURCE_FILE).eqNullSafe(F.col("_file")) & (F.col(DELIVERY) == F.col("_first"))
-    return batch.join(first, of_file, "left_semi")
+    # Files are few beside their rows: with their list on every machine no row moves, however large a file is.
+    return batch.join(F.broadcast(first), of_file, "left_semi")
 
 
 def append_new_files(spark: SparkSession, bronze_path: str, log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint")
-        fresh = first_deliveries(batch, loaded_files(spark, log_path, batch_id)).persist()
+        fresh = first_deliveries(batch, loaded_files(spark, log_path, batch_id))
+        # Counting reads two columns again, which costs less than keeping all rows.
+        files = fresh.groupBy(SOURCE_FILE, DELIVERY).agg(F.count(F.lit(1)).alias("rows")).coalesce(1).persist()
         try:
-            files = fresh.groupBy(SOURCE_FILE, DELIVERY).agg(F.count(F.lit(1)).alias("rows"))
             if files.isEmpty():
                 return
             for rows, path in (
@@ -57,7 +59,7 @@ def append_new_files(spark: SparkSession, bronze_path: str, log_path: str):
                 writer = rows.withColumn(BATCH, number).write.mode("overwrite")
                 writer.option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
         finally:
-            fresh.unpersist()
+            files.unpersist()
 
     return write
 
@@ -72,7 +74,8 @@ def ingest_landing(
 ) -> DataFrame:
     """Load the parts not yet loaded from the deliveries under ``landing`` into bronze; return bronze."""
     stream = file_stream(spark, f"{landing.rstrip('/')}/*", EXTRACT_SCHEMA, max_files_per_trigger).withColumn(
-        DELIVERY, F.regexp_extract(F.input_file_name(), "([^/]+)/[^/]+$", 1)
+        # Asked for every row: a search for the last folder by pattern takes longer than all the rest.
+        DELIVERY, F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
     )
     run_until_caught_up(stream, append_new_files(spark, bronze_path, log_path), checkpoint)
     return read_incremental_bronze(spark, bronze_path)

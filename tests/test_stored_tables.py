@@ -14,7 +14,7 @@ from churnlake.functions.measures import sum_where
 from churnlake.plans import model, profiling
 from churnlake.plans.silver import load_silver
 from churnlake.sources import Lakehouse
-from churnlake.sources.landing import ingest_landing
+from churnlake.sources.landing import first_deliveries, ingest_landing
 from churnlake.streaming.bronze_stream import bronze_stream_ingest
 from churnlake.streaming.common import delivered_glob
 from churnlake.streaming.event_counts import monthly_counts_stream
@@ -144,3 +144,16 @@ def test_model_reports_not_covered_elsewhere(spark, data_dir):
     levels = model.categorical_level_impact(spark, source)
     assert levels.count() == levels.select(*levels.columns[:2]).distinct().count() > 10
     assert profiling.column_schema_report(spark, source).count() > 30
+
+
+def test_large_files_are_loaded_without_moving_their_rows(spark):
+    batch = spark.createDataFrame([("f1", "d1", 1), ("f1", "d2", 1), (None, "d2", 2)], "source_file string, _delivery string, age int")
+    loaded = spark.createDataFrame([("f1", "d0")], "source_file string, _delivery string")
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the batch were too large for any join but by sorting
+    try:
+        fresh = first_deliveries(batch, loaded)
+        assert [tuple(r) for r in fresh.collect()] == [(None, "d2", 2)]
+        assert "SortMergeJoin" not in fresh._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
