@@ -84,3 +84,11 @@ def test_survivor_ignores_partitioning(spark, data_dir):
     one = latest_per_key(raw.coalesce(1), "customer_id", ["extract_ts"])
     many = latest_per_key(raw.repartition(7), "customer_id", ["extract_ts"])
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_rows_are_sorted_once_after_they_are_dealt_out(spark):
+    rows = frame(spark, [extract_row(customer_id="K1"), extract_row(customer_id="K1", age=41)]).repartition(2)
+    best = latest_per_key(rows, "customer_id", ["extract_ts"])
+    assert [r.age for r in best.collect()] == [41]
+    plan = best._jdf.queryExecution().sparkPlan().toString()
+    assert "GroupLimit" not in plan
