@@ -133,6 +133,13 @@ def test_shuffling_moves_one_feature_only(spark):
     assert sorted(map(str, moved)) == sorted(map(str, values("", 0, "y"))) and moved != values("y", 0, "y") != values("", 0, "y")
 
 
+def test_copies_for_features_do_not_move(spark):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("customer_id"), F.lit(1).alias("label"), F.col("id").alias("x"), (-F.col("id")).alias("y"))
+    plan = importance.shuffled(rows, ["x", "y"], trials=2, blocks=3)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(moves) == 1 and "feature" not in moves[0]
+
+
 def test_noise_is_not_important(spark, data_dir):
     found = {r.feature: r for r in reports.churn_feature_importance(spark, os.path.join(data_dir, "sf0.01")).collect()}
     assert len(found) == 16 and abs(found["noise"].importance) < 0.01 < found["contract"].importance
