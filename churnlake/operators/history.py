@@ -15,9 +15,10 @@ def snapshots(extracts: DataFrame) -> DataFrame:
 
     Exact repeats and corrected re-sends collapse to one row per extract, so
     a customer keeps at most one row per extract time and the per-customer
-    windows below stay small whatever the table size.
+    windows below stay small whatever the table size. Rows are dealt out by
+    customer alone, so those windows find them in place and whole rows move once.
     """
-    rows = extracts.where(F.col(KEY).isNotNull())
+    rows = extracts.where(F.col(KEY).isNotNull()).repartition(KEY)
     return latest_per_key(rows, [KEY, EXTRACT_TS])
 
 

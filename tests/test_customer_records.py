@@ -12,7 +12,7 @@ import pytest
 from churnlake.config import STATE_ZONE_SCHEMA, STATUS_EVENT_SCHEMA
 from churnlake.model.tuning import tune
 from churnlake.operators.deciles import with_decile
-from churnlake.operators.history import record_versions, snapshots, status_history
+from churnlake.operators.history import change_capture, record_versions, snapshots, status_history
 from churnlake.operators.standardise import standardise
 from churnlake.plans.model import next_extract_churn_model
 from churnlake.plans.silver import clean, load_silver, silver_build_versions, silver_df
@@ -125,3 +125,9 @@ def test_tuning_selects_the_greatest_auc(spark, data_dir):
     assert list(aucs) == [0.01, 1.0] and all(0.5 < auc < 1 for auc in aucs.values())
     assert [p for p, _, selected in tuned.results if selected] == [max(aucs, key=aucs.get)]
     assert 0 < tuned.test_accuracy <= 1
+
+
+def test_histories_move_whole_rows_once(spark):
+    rows = frame(spark, [extract_row(customer_id="a", extract_ts=t) for t in (JANUARY, MARCH)])
+    for found in (change_capture(rows), record_versions(snapshots(rows))):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
