@@ -56,6 +56,16 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark):
     assert len(rows) == 200 and rows[7] == (9, "new") and rows[3] == (5, "old")
 
 
+def test_merged_rows_lie_together_by_bucket(spark):
+    table, coalesce = BucketedTable(spark, fresh(), ["k"], buckets=4), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        merged = table._merged(table._incoming(spark.range(200).withColumnRenamed("id", "k")), [])
+        assert merged.select(BUCKET, F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.unset(coalesce)
+
+
 def test_a_table_keeps_its_number_of_buckets(spark):
     root = fresh()
     BucketedTable(spark, root, ["k"], buckets=3).merge(spark.range(30).withColumnRenamed("id", "k"), 0)
