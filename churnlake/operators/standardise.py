Take letters out of odd spellings only (customer_value_forecast)

Symptom: customer_value_forecast used 1977 task seconds a GB on ten times the rows, against 1281 on the smaller table, most of it before any row was shuffled.
Evidence: the stage that reads extracts and brings them to standard spelling took 92 of its task seconds; a regular expression ran over each of 18 columns, though most values are in standard spelling already.
Fix: a value is first compared with the listed ones; only others are stripped to their letters and looked up.
Effect: at 1 GB of input CPU 1632 -> 953 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 117 -> 54 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 8150 -> 4610 s, shuffle 28.60 -> 28.60 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 6.65 GB, longest task 198 -> 80 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1526 -> 993 s, shuffle 4.75 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 99 -> 56 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -22,7 +22,9 @@ def letters(value: str | Column) -> Column:
 def respelt(column: str, spellings: dict[str, str]) -> Column:
     """The listed value with the same letters and digits; other values and nulls stay."""
     known = F.create_map(*[F.lit(x) for pair in spellings.items() for x in pair])
-    return F.coalesce(F.try_element_at(known, letters(column)), F.col(column))
+    value = F.col(column)
+    # Most values are in standard spelling already: to compare them costs far less than to take out their letters.
+    return F.when(value.isin(*spellings.values()), value).otherwise(F.coalesce(F.try_element_at(known, letters(column)), value))
 
 
 def spellings_of(values: Sequence[str]) -> dict[str, str]:

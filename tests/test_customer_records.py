@@ -6,14 +6,15 @@ All lines, ids and values are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
-from churnlake.config import STATE_ZONE_SCHEMA, STATUS_EVENT_SCHEMA
+from churnlake.config import STANDARD_VALUES, STATE_ZONE_SCHEMA, STATUS_EVENT_SCHEMA
 from churnlake.model.tuning import tune
 from churnlake.operators.deciles import with_decile
 from churnlake.operators.history import change_capture, record_versions, snapshots, status_history
-from churnlake.operators.standardise import standardise
+from churnlake.operators.standardise import respelt, spellings_of, standardise
 from churnlake.plans.model import next_extract_churn_model
 from churnlake.plans.silver import clean, load_silver, silver_build_versions, silver_df
 from churnlake.sources import read_extracts
@@ -62,6 +63,15 @@ def test_spellings_become_one_customer(spark):
     assert (out["CU2"].gender, out["CU2"].state, out["CU2"].married) == ("other", "Nowhere", 0)
 
 
+def test_letters_are_taken_out_of_odd_spellings_only(spark):
+    values = [*STANDARD_VALUES["contract"], " one-YEAR", "One Yéar", "", None]
+    rows = spark.createDataFrame([(v,) for v in values], "contract string")
+    out = rows.select(respelt("contract", spellings_of(STANDARD_VALUES["contract"])).alias("contract"))
+    assert [r.contract for r in out.collect()] == [*STANDARD_VALUES["contract"], "One Year", "One Yéar", "", None]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"CASE WHEN contract#\d+ IN .* ELSE .*regexp_replace", plan)
+
+
 def test_versions_span_equal_rows(spark):
     rows = [
         extract_row(customer_id="A", extract_ts=MAY, monthly_charge=60.0),
