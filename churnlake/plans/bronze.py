Join CSV lines to their headers without moving the lines (customer_master)

Symptom: customer_master shuffled 866 MB for 0.12 GB of input, 7.16 times what it reads.
Evidence: 255 MB of it were CSV lines, dealt out by file name twice to meet their file's header, once for the quarantine and once for the good lines. Spark took the list of headers to be as large as the lines it comes from. All lines of a file landed in one task.
Fix: the headers, one short row a file, are found once and kept while both tables are written, so Spark plans the join by their true size: it sends them to the lines while they are below its own limit for that, and sorts both sides once they are not.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2986 -> 2222 s, shuffle 8.70 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.37 GB, longest task 110 -> 55 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 15875 -> 11369 s, shuffle 52.30 -> 37.05 GB, spill 0.00 -> 0.00 GB, read 15.54 -> 14.34 GB, longest task 152 -> 115 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 2841 -> 2092 s, shuffle 8.68 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.35 GB, longest task 102 -> 42 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnlake.config import DEFAULT, EXTRACT_SCHEMA
 from churnlake.sources import Lakehouse, read_extracts
 from churnlake.sources.csv import read_csv
-from churnlake.sources.csv_lines import file_lines, parse_lines
+from churnlake.sources.csv_lines import CUSTOMER_FIELDS, file_lines, headers, parse_lines
 from churnlake.sources.extracts import table_path
 
 NAMES = DEFAULT.tables
@@ -55,8 +55,16 @@ def bronze_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     table with the reason and the text of each bad number; they never stop the load.
     """
     lake = Lakehouse.from_session(spark)
-    parsed = parse_lines(spark.read.parquet(table_path(source_dir, "raw_csv_lines")))
-    bad = parsed.where("reason is not null").drop("customer")
-    lake.replace(bad, NAMES.bronze_db, NAMES.csv_quarantine)
-    good = parsed.where(F.col("reason").isNull()).select("line_id", "file_name", "customer.*")
-    return lake.replace(good, NAMES.bronze_db, NAMES.csv_customers)
+    lines = spark.read.parquet(table_path(source_dir, "raw_csv_lines"))
+    files = headers(lines, CUSTOMER_FIELDS).persist()
+    try:
+        # Once counted, the list's true size is known: while it is short, Spark joins it without moving the lines,
+        # which would bring all lines of a file to one task.
+        files.count()
+        parsed = parse_lines(lines, files=files)
+        bad = parsed.where("reason is not null").drop("customer")
+        lake.replace(bad, NAMES.bronze_db, NAMES.csv_quarantine)
+        good = parsed.where(F.col("reason").isNull()).select("line_id", "file_name", "customer.*")
+        return lake.replace(good, NAMES.bronze_db, NAMES.csv_customers)
+    finally:
+        files.unpersist()

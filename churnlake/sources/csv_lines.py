@@ -51,14 +51,16 @@ def headers(lines: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     return names.select("file_name", F.size("names").alias("width"), F.struct(*places).alias("places"))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[T.StructField] = CUSTOMER_FIELDS) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[T.StructField] = CUSTOMER_FIELDS, files: DataFrame | None = None) -> DataFrame:
     """Every line after its file's header: line_id, file_name, line_no, line, reason, bad_numbers, customer.
 
     ``reason`` is null for good lines, whose typed columns are in ``customer``.
     ``bad_numbers`` lists column and text of each cell that is not the number or time
     it should be. Those of ``fields`` that a header lacks are null, other columns are ignored.
+    ``files`` are the ``headers`` of these lines and fields, where they are known already.
     """
-    split = lines.where("not line_no <=> 1").withColumn("raw", raw_cells("line")).join(headers(lines, fields), "file_name", "left")
+    files = headers(lines, fields) if files is None else files
+    split = lines.where("not line_no <=> 1").withColumn("raw", raw_cells("line")).join(files, "file_name", "left")
     cells = split.withColumn("cells", F.transform("raw", plain))
     texts = cells.withColumn("texts", F.struct(*[F.get("cells", F.col(f"places.{f.name}")).alias(f.name) for f in fields]))
     values, bad = [], []

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from churnlake.config import EXTRACT_SCHEMA
-from churnlake.plans.bronze import bronze_from_csv
+from churnlake.plans.bronze import bronze_csv_ingest, bronze_from_csv
+from churnlake.sources import Lakehouse
 from churnlake.sources.csv import read_csv
 
 # A made-up two-row extract with a mixed-case header and columns out of order.
@@ -71,3 +74,29 @@ def test_bad_cells_go_to_quarantine_and_never_stop_the_load(spark):
         "A4,,yesterday,x": ("bad number", [("extract_ts", "yesterday")]),
         "y,7,$20,B2": ("bad number", [("monthly_charge", "$20")]), 'y",7,2,B3': ("broken quoting", []),
     }
+
+
+def test_lines_stay_where_they_are_while_files_are_few(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    # Made-up exports: one file has nearly all lines, one has no header, one line has no file.
+    text = F.when(F.col("id") == 0, "customer_id,city").otherwise(F.concat_ws(",", F.col("id"), F.sha2(F.col("id").cast("string"), 512)))
+    name = F.when(F.col("id") == 7, F.lit(None)).when(F.col("id") == 8, "b.csv").otherwise("a.csv")
+    lines = spark.range(2000).select(F.col("id").alias("line_id"), name.alias("file_name"), (F.col("id") + 1).alias("line_no"), text.alias("line"))
+    lines.write.parquet(f"{folder}/raw_csv_lines.parquet")
+    plans, replace = [], Lakehouse.replace
+
+    def noted(lake, df, *table):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(lake, df, *table)
+
+    monkeypatch.setattr(Lakehouse, "replace", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # far less than the lines
+    try:
+        stored = bronze_csv_ingest(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+    assert stored.count() == 1997 and stored.where("file_name = 'a.csv' and city is not null").count() == 1997
+    bad = spark.table("bronze.csv_line_quarantine").select("line_id", "reason").collect()
+    assert sorted(map(tuple, bad)) == [(7, "file without header"), (8, "file without header")]
