@@ -33,33 +33,39 @@ def loaded_files(spark: SparkSession, log_path: str, before: int) -> DataFrame:
     return log.where(F.col(BATCH) < before).select(SOURCE_FILE, DELIVERY)
 
 
+def rows_of(batch: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that belong to the (source_file, delivery) pairs of ``files``."""
+    listed = files.select(F.col(SOURCE_FILE).alias("_file"), F.col(DELIVERY).alias("_from"))
+    of_file = F.col(SOURCE_FILE).eqNullSafe(F.col("_file")) & (F.col(DELIVERY) == F.col("_from"))
+    # Files are few beside their rows: with their list on every machine no row moves, however large a file is.
+    return batch.join(F.broadcast(listed), of_file, "left_semi")
+
+
 def first_deliveries(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     """Rows of ``batch`` from each file's first delivery: the loaded one, or else the first by name."""
     known = loaded.select(SOURCE_FILE, DELIVERY, F.lit(0).alias("_new"))
     seen = batch.select(SOURCE_FILE, DELIVERY, F.lit(1).alias("_new")).unionByName(known)
-    first = seen.groupBy(F.col(SOURCE_FILE).alias("_file")).agg(F.min(F.struct("_new", DELIVERY))[DELIVERY].alias("_first"))
-    of_file = F.col(SOURCE_FILE).eqNullSafe(F.col("_file")) & (F.col(DELIVERY) == F.col("_first"))
-    # Files are few beside their rows: with their list on every machine no row moves, however large a file is.
-    return batch.join(F.broadcast(first), of_file, "left_semi")
+    return rows_of(batch, seen.groupBy(SOURCE_FILE).agg(F.min(F.struct("_new", DELIVERY))[DELIVERY].alias(DELIVERY)))
 
 
 def append_new_files(spark: SparkSession, bronze_path: str, log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint")
-        fresh = first_deliveries(batch, loaded_files(spark, log_path, batch_id))
-        # Counting reads two columns again, which costs less than keeping all rows.
-        files = fresh.groupBy(SOURCE_FILE, DELIVERY).agg(F.count(F.lit(1)).alias("rows")).coalesce(1).persist()
+        # Two columns are read once to list the files; which of them are new is told from that list alone.
+        delivered = batch.groupBy(SOURCE_FILE, DELIVERY).agg(F.count(F.lit(1)).alias("rows")).persist()
+        files = first_deliveries(delivered, loaded_files(spark, log_path, batch_id)).coalesce(1).persist()
         try:
             if files.isEmpty():
                 return
             for rows, path in (
-                (fresh.drop(DELIVERY), bronze_path),
+                (rows_of(batch, files).drop(DELIVERY), bronze_path),
                 (files.withColumn("loaded_ts", F.current_timestamp()), log_path),
             ):
                 writer = rows.withColumn(BATCH, number).write.mode("overwrite")
                 writer.option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
         finally:
             files.unpersist()
+            delivered.unpersist()
 
     return write
 

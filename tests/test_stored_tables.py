@@ -14,7 +14,7 @@ from churnlake.functions.measures import sum_where
 from churnlake.plans import model, profiling
 from churnlake.plans.silver import load_silver
 from churnlake.sources import Lakehouse
-from churnlake.sources.landing import first_deliveries, ingest_landing
+from churnlake.sources.landing import append_new_files, first_deliveries, ingest_landing
 from churnlake.streaming.bronze_stream import bronze_stream_ingest
 from churnlake.streaming.common import delivered_glob
 from churnlake.streaming.event_counts import monthly_counts_stream
@@ -157,3 +157,20 @@ def test_large_files_are_loaded_without_moving_their_rows(spark):
         assert "SortMergeJoin" not in fresh._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+
+
+def test_a_batch_is_read_once_for_its_files_and_once_for_its_rows(spark, folder):
+    rows = extracts(spark, ("a", "f1"), ("a", "f1"), ("b", "f1"), ("c", None), ("d", "f2")).withColumn("_delivery", F.when(F.col("customer_id") == "b", "d2").otherwise("d1"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    append_new_files(spark, f"{folder}/bronze", f"{folder}/log")(rows.mapInArrow(counted, rows.schema), 0)
+    assert read.value == 2 * 5
+    # Of file f1 only the first delivery is loaded, with its repeated row.
+    assert sorted(r.customer_id for r in spark.read.parquet(f"{folder}/bronze").collect()) == ["a", "a", "c", "d"]
+    log = spark.read.parquet(f"{folder}/log").select("source_file", "_delivery", "rows").collect()
+    assert sorted(map(tuple, log), key=str) == [("f1", "d1", 2), ("f2", "d1", 1), (None, "d1", 1)]
